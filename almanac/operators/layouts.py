@@ -171,3 +171,11 @@ DATE_COLUMNS = ["year", "month", "day"]
 
 def layout(name: str) -> Layout:
     return LAYOUTS[name]
+
+
+def typed_schema(columns: list[str]):
+    """StructType of decoded columns: INT date parts, DOUBLE readings, all nullable."""
+    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+    return StructType([StructField(c, IntegerType() if c in DATE_COLUMNS else DoubleType(), True)
+                       for c in columns])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from almanac.operators.ingest import Ingest
-from almanac.operators.layouts import T1, T2, T3, TEMPERATURE_COLUMNS, TEMPERATURE_LAYOUTS
+from almanac.operators.layouts import T1, T2, T3, TEMPERATURE_COLUMNS, TEMPERATURE_LAYOUTS, typed_schema
 from almanac.operators.unify import align, superset_schema, union_all
 from almanac.plans.decoders import era_rows
 from almanac.sources.archive import Archive, open_archive
@@ -92,11 +92,13 @@ def unify_temperature(spark: SparkSession, outputs: TemperatureOutputs, files: i
 
 def published_rows(spark: SparkSession, outputs: TemperatureOutputs) -> DataFrame:
     """The era datasets read back, each row tagged with its era, on the nine unified columns."""
-    frames = [align(df, TEMPERATURE_COLUMNS).withColumn("era", F.lit(era))
+    target = typed_schema(TEMPERATURE_COLUMNS)
+    frames = [align(df, target).select(F.lit(era).alias("era"), *TEMPERATURE_COLUMNS)
               for era, df in read_eras(spark, outputs).items()]
-    target = ["era", *TEMPERATURE_COLUMNS]
-    return union_all(frames).select(*target).select(
-        "era", *[F.col(c).cast("int" if c in ("year", "month", "day") else "double") for c in TEMPERATURE_COLUMNS])
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
 
 
 def temperature_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -48,6 +49,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 6)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "isoformat"):
         return value.isoformat()
     return value
