@@ -74,6 +74,25 @@ def decode(lines: DataFrame, lay: Layout, keep: Iterable[str] = (), value_col: s
     )
 
 
+_OPEN_END = 1 << 30
+
+
+def _by_layout(lay_col: Column, layouts: list[Layout], pick) -> Column | None:
+    """CASE over the row's layout returning the literal ``pick(layout)`` (skipped when None)."""
+    expr = None
+    for lay in layouts:
+        value = pick(lay)
+        if value is None:
+            continue
+        cond = lay_col == lay.name
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return expr
+
+
+def _slot_field(lay: Layout, k: int) -> Field | None:
+    return lay.fields[k] if k < len(lay.fields) else None
+
+
 def decode_mixed(
     lines: DataFrame,
     layouts: Iterable[Layout],
@@ -84,30 +103,85 @@ def decode_mixed(
 ) -> DataFrame:
     """Decode lines whose layout varies per row (named in ``layout_col``) into the ``columns`` superset.
 
-    A column a row's layout lacks is null.  Rows whose layout is not among ``layouts`` are flagged
-    malformed with problem ``unknown_layout``.
+    The layouts are applied as data: field ``k`` of the row's layout gives slot ``k`` its offsets
+    and rule through small CASE lookups, each slot is sliced, trimmed and parsed once, and every
+    output column then picks its slot for the row's layout.  The whole decode is two narrow
+    projections that compile to compact generated code whatever the number of layouts.  A column
+    a row's layout lacks is null; rows of an unknown layout are malformed (``unknown_layout``).
     """
-    lay_col = F.col(layout_col)
-    per_layout = {lay.name: layout_expressions(F.col(value_col), lay) for lay in layouts}
+    keep = list(keep)
+    layouts = list(layouts)
+    lay_col, value = F.col(layout_col), F.col(value_col)
+    slots = max(len(lay.fields) for lay in layouts)
+    slot_cols = []
+    for k in range(slots):
+        start = _by_layout(lay_col, layouts, lambda lay: f.start if (f := _slot_field(lay, k)) else None)
+        width = _by_layout(lay_col, layouts, lambda lay: (
+            (_OPEN_END if f.end is None else f.end - f.start) if (f := _slot_field(lay, k)) else None))
+        rule = _by_layout(lay_col, layouts, lambda lay: f.rule if (f := _slot_field(lay, k)) else None)
+        text = control_trim(F.when(F.length(value) > start, F.substr(value, start + 1, width)))
+        rules = {f.rule for lay in layouts if (f := _slot_field(lay, k))}
+        absent = [lay.name for lay in layouts if _slot_field(lay, k) is None]
+        integer = N.parse_integer(text) if INT in rules else None
+        number = N.parse_decimal(text) if rules - {INT} else None
+        missing = F.coalesce(N.is_missing(text), F.lit(False))
+        blank = text.isNull() | (text == F.lit(""))
+        checks = {
+            INT: lambda: integer.isNull(),
+            TEXT: lambda: number.isNull() & ~missing & ~blank,
+            NUMBER: lambda: number.isNull() & ~missing,
+            INCH: lambda: number.isNull() & ~missing,
+            MMHG: lambda: number.isNull() & ~missing,
+        }
+        distinct_checks = {TEXT if r == TEXT else INT if r == INT else NUMBER for r in rules}
+        if len(distinct_checks) == 1:
+            bad = checks[distinct_checks.pop()]()
+        else:
+            bad = None
+            for r in sorted(rules):
+                bad = F.when(rule == r, checks[r]()) if bad is None else bad.when(rule == r, checks[r]())
+        if absent:
+            bad = F.when(lay_col.isin(*absent), F.lit(False)).otherwise(bad)
+        converters = {INCH: N.tenth_inch_to_hpa, MMHG: N.mmhg_to_hpa}
+        reading = N.round_half_up(number) if number is not None else None
+        for r in sorted(rules & set(converters)):
+            reading = F.when(rule == r, converters[r](number)).otherwise(reading)
+        slot_cols += [
+            (F.when(rule == INT, integer) if integer is not None and len(rules) > 1 else
+             integer if integer is not None else F.lit(None).cast("int")).alias(f"_int{k}"),
+            (N.as_double(F.when(rule != INT, reading) if INT in rules else reading)
+             if reading is not None else F.lit(None).cast("double")).alias(f"_dbl{k}"),
+            F.coalesce(bad, F.lit(False)).alias(f"_bad{k}"),
+        ]
+    min_length = _by_layout(lay_col, layouts, lambda lay: lay.min_length)
+    known = lay_col.isin(*[lay.name for lay in layouts])
+    staged = lines.select(*[F.col(c) for c in keep], lay_col.alias("_layout"), known.alias("_known"),
+                          F.coalesce(F.length(value) < min_length, F.lit(True)).alias("_short"), *slot_cols)
+
+    lay_col = F.col("_layout")
     outputs = []
     for name in columns:
+        date_part = name in ("year", "month", "day")
         expr = None
-        for lay_name, (values, _, _) in per_layout.items():
-            if name in values:
-                branch = values[name]
-                expr = F.when(lay_col == lay_name, branch) if expr is None else expr.when(lay_col == lay_name, branch)
-        dtype = "int" if name in ("year", "month", "day") else "double"
-        outputs.append((expr if expr is not None else F.lit(None)).cast(dtype).alias(name))
-    problem = None
-    for lay_name, (_, _, prob) in per_layout.items():
-        problem = F.when(lay_col == lay_name, prob) if problem is None else problem.when(lay_col == lay_name, prob)
-    problem = problem.otherwise(F.lit("unknown_layout"))
-    return lines.select(
-        *[F.col(c) for c in keep],
-        *outputs,
-        problem.isNotNull().alias("malformed"),
-        problem.alias("problem"),
-    )
+        for lay in layouts:
+            for k, fld in enumerate(lay.fields):
+                if fld.name == name:
+                    ref = F.col(f"_int{k}" if date_part else f"_dbl{k}")
+                    cond = lay_col == lay.name
+                    expr = F.when(cond, ref) if expr is None else expr.when(cond, ref)
+        outputs.append((expr if expr is not None else F.lit(None)).cast("int" if date_part else "double").alias(name))
+    known = F.col("_known")
+    problems = [F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_layout")),
+                F.when(F.col("_short"), F.lit(SHORT_LINE))]
+    for k in range(slots):
+        field_name = _by_layout(lay_col, layouts, lambda lay: f.name if (f := _slot_field(lay, k)) else None)
+        problems.append(F.when(F.col(f"_bad{k}"), field_name))
+    problem = F.coalesce(*problems)
+    malformed = ~F.coalesce(known, F.lit(False)) | F.col("_short")
+    for k in range(slots):
+        malformed = malformed | F.col(f"_bad{k}")
+    return staged.select(*[F.col(c) for c in keep], *outputs,
+                         F.coalesce(malformed, F.lit(True)).alias("malformed"), problem.alias("problem"))
 
 
 def raw_fields(lines: DataFrame, lay: Layout, keep: Iterable[str] = ("path", "line_no"),

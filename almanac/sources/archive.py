@@ -33,13 +33,24 @@ class Archive:
     def manifest(self) -> DataFrame:
         return self.table(MANIFEST)
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer splits than the session has cores.
+
+        Large archives arrive as many files and row groups and are left alone; a small table stored
+        as one row group would otherwise be decoded by a single task.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     @property
     def temperature_lines(self) -> DataFrame:
-        return self.table(TEMPERATURE_LINES).select("path", "line_no", "value")
+        return self._spread(self.table(TEMPERATURE_LINES).select("path", "line_no", "value"))
 
     @property
     def pressure_lines(self) -> DataFrame:
-        return self.table(PRESSURE_LINES).select("path", "line_no", "value")
+        return self._spread(self.table(PRESSURE_LINES).select("path", "line_no", "value"))
 
     def lines(self, kind: str) -> DataFrame:
         return self.temperature_lines if kind == "temperature" else self.pressure_lines

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -45,19 +46,35 @@ def medium():
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
     if isinstance(value, datetime.datetime) and value.tzinfo is not None:
         value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "isoformat"):
         return value.isoformat()
+    if isinstance(value, decimal.Decimal):
+        return float(value)
     return value
 
 
+def _sort_key(row: tuple):
+    return repr(tuple(round(v, 4) if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_row(g: tuple, w: tuple) -> bool:
+    return len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w))
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=_sort_key)
 
 
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
@@ -68,12 +85,12 @@ def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
     for name in ("stations", "file_manifest", "temperature_lines", "pressure_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     result = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v) for v in row) for row in result), key=repr)
+    return sorted((tuple(_norm(v) for v in row) for row in result), key=_sort_key)
 
 
 def assert_same_rows(df, sql: str, tables_dir: str) -> None:
     got = rows_of(df)
     want = duck_rows(sql, tables_dir)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not same_row(g, w)]
     assert not mismatches, f"first mismatches: {mismatches[:3]}"
