@@ -259,3 +259,5 @@ MISSING_READING_COUNTS_SQL = Q.with_ctes(
         count(*) FILTER (WHERE evening IS NULL) AS n3, count(*) FILTER (WHERE tmin IS NULL) AS n4,
         count(*) FILTER (WHERE tmax IS NULL) AS n5, count(*) FILTER (WHERE estimated_diurnal_mean IS NULL) AS n6
       FROM tload GROUP BY 1) r ON r.era = e.era""")
+SUPERSET_SCHEMA_SQL = """SELECT * FROM (VALUES (1, 'year'), (2, 'month'), (3, 'day'), (4, 'morning'), (5, 'noon'),
+  (6, 'evening'), (7, 'tmin'), (8, 'tmax'), (9, 'estimated_diurnal_mean')) t(position, column_name)"""
