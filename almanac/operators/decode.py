@@ -113,50 +113,70 @@ def decode_mixed(
     layouts = list(layouts)
     lay_col, value = F.col(layout_col), F.col(value_col)
     slots = max(len(lay.fields) for lay in layouts)
-    slot_cols = []
+    min_length = _by_layout(lay_col, layouts, lambda lay: lay.min_length)
+    known = lay_col.isin(*[lay.name for lay in layouts])
+
+    # Stage 1: the trimmed text of every slot, sliced at the row's layout offsets.
+    texts = []
     for k in range(slots):
         start = _by_layout(lay_col, layouts, lambda lay: f.start if (f := _slot_field(lay, k)) else None)
         width = _by_layout(lay_col, layouts, lambda lay: (
             (_OPEN_END if f.end is None else f.end - f.start) if (f := _slot_field(lay, k)) else None))
-        rule = _by_layout(lay_col, layouts, lambda lay: f.rule if (f := _slot_field(lay, k)) else None)
-        text = control_trim(F.when(F.length(value) > start, F.substr(value, start + 1, width)))
+        texts.append(control_trim(F.when(F.length(value) > start, F.substr(value, start + 1, width))).alias(f"_t{k}"))
+    staged = lines.select(*[F.col(c) for c in keep], lay_col.alias("_layout"), known.alias("_known"),
+                          F.coalesce(F.length(value) < min_length, F.lit(True)).alias("_short"), *texts)
+    lay_col = F.col("_layout")
+
+    # Stage 2: parse each slot once (integer or exact decimal, missing token, blank).
+    parsed_cols = []
+    slot_rules = []
+    for k in range(slots):
+        text = F.col(f"_t{k}")
         rules = {f.rule for lay in layouts if (f := _slot_field(lay, k))}
+        slot_rules.append(rules)
+        parsed_cols += [
+            (N.parse_integer(text) if INT in rules else F.lit(None).cast("int")).alias(f"_i{k}"),
+            (N.parse_decimal(text) if rules - {INT} else F.lit(None).cast(N.READING_DECIMAL)).alias(f"_n{k}"),
+            F.coalesce(N.is_missing(text), F.lit(False)).alias(f"_m{k}"),
+            (text.isNull() | (text == F.lit(""))).alias(f"_e{k}"),
+        ]
+    parsed = staged.select(*[F.col(c) for c in keep], "_layout", "_known", "_short", *parsed_cols)
+
+    # Stage 3: per-slot verdict and converted value under the row's rule.
+    slot_cols = []
+    for k in range(slots):
+        rules = slot_rules[k]
+        rule = _by_layout(lay_col, layouts, lambda lay: f.rule if (f := _slot_field(lay, k)) else None)
+        integer, number = F.col(f"_i{k}"), F.col(f"_n{k}")
+        missing, blank = F.col(f"_m{k}"), F.col(f"_e{k}")
         absent = [lay.name for lay in layouts if _slot_field(lay, k) is None]
-        integer = N.parse_integer(text) if INT in rules else None
-        number = N.parse_decimal(text) if rules - {INT} else None
-        missing = F.coalesce(N.is_missing(text), F.lit(False))
-        blank = text.isNull() | (text == F.lit(""))
         checks = {
-            INT: lambda: integer.isNull(),
-            TEXT: lambda: number.isNull() & ~missing & ~blank,
-            NUMBER: lambda: number.isNull() & ~missing,
-            INCH: lambda: number.isNull() & ~missing,
-            MMHG: lambda: number.isNull() & ~missing,
+            INT: integer.isNull(),
+            TEXT: number.isNull() & ~missing & ~blank,
+            NUMBER: number.isNull() & ~missing,
         }
-        distinct_checks = {TEXT if r == TEXT else INT if r == INT else NUMBER for r in rules}
-        if len(distinct_checks) == 1:
-            bad = checks[distinct_checks.pop()]()
+        kinds = {TEXT if r == TEXT else INT if r == INT else NUMBER for r in rules}
+        if len(kinds) == 1:
+            bad = checks[next(iter(kinds))]
         else:
             bad = None
             for r in sorted(rules):
-                bad = F.when(rule == r, checks[r]()) if bad is None else bad.when(rule == r, checks[r]())
+                check = checks[TEXT if r == TEXT else INT if r == INT else NUMBER]
+                bad = F.when(rule == r, check) if bad is None else bad.when(rule == r, check)
         if absent:
             bad = F.when(lay_col.isin(*absent), F.lit(False)).otherwise(bad)
         converters = {INCH: N.tenth_inch_to_hpa, MMHG: N.mmhg_to_hpa}
-        reading = N.round_half_up(number) if number is not None else None
-        for r in sorted(rules & set(converters)):
-            reading = F.when(rule == r, converters[r](number)).otherwise(reading)
+        reading = None
+        if rules - {INT}:
+            reading = N.round_half_up(number)
+            for r in sorted(rules & set(converters)):
+                reading = F.when(rule == r, converters[r](number)).otherwise(reading)
         slot_cols += [
-            (F.when(rule == INT, integer) if integer is not None and len(rules) > 1 else
-             integer if integer is not None else F.lit(None).cast("int")).alias(f"_int{k}"),
-            (N.as_double(F.when(rule != INT, reading) if INT in rules else reading)
-             if reading is not None else F.lit(None).cast("double")).alias(f"_dbl{k}"),
+            integer.alias(f"_int{k}"),
+            (N.as_double(reading) if reading is not None else F.lit(None).cast("double")).alias(f"_dbl{k}"),
             F.coalesce(bad, F.lit(False)).alias(f"_bad{k}"),
         ]
-    min_length = _by_layout(lay_col, layouts, lambda lay: lay.min_length)
-    known = lay_col.isin(*[lay.name for lay in layouts])
-    staged = lines.select(*[F.col(c) for c in keep], lay_col.alias("_layout"), known.alias("_known"),
-                          F.coalesce(F.length(value) < min_length, F.lit(True)).alias("_short"), *slot_cols)
+    staged = parsed.select(*[F.col(c) for c in keep], "_layout", "_known", "_short", *slot_cols)
 
     lay_col = F.col("_layout")
     outputs = []

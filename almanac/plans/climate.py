@@ -17,6 +17,7 @@ from almanac.plans.observations import (
     daily_temperature,
     date_parts,
     dated,
+    materialized,
     observations,
     station_observations,
 )
@@ -59,7 +60,7 @@ def daily_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame
     The normals table has at most one row per registered station and day of the year, a bound that
     does not grow with the archive, so it is broadcast to the rows.
     """
-    obs = station_observations(open_archive(spark, tables_dir)).where(F.col("row_mean").isNotNull())
+    obs = materialized(station_observations(open_archive(spark, tables_dir)).where(F.col("row_mean").isNotNull()))
     normals = (obs.where(F.col("year").between(NORMAL_FIRST_YEAR, NORMAL_LAST_YEAR))
                .groupBy("station_id", "month", "day").agg(F.avg("row_mean").alias("normal")))
     joined = obs.join(F.broadcast(normals), ["station_id", "month", "day"])
@@ -199,7 +200,7 @@ MANUAL_AUTOMATED_DIFFERENCES_SQL = Q.with_ctes(_OBS, """SELECT *, automated_noon
     avg(noon) FILTER (WHERE series = 'manual') AS manual_noon, avg(noon) FILTER (WHERE series = 'automated') AS automated_noon
   FROM dobs WHERE series IS NOT NULL GROUP BY station_id, year, month, day)
   WHERE manual_rows > 0 AND automated_rows > 0""")
-AUTOMATED_SERIES_CALIBRATION_SQL = Q.with_ctes(_OBS, f""", pairs AS (SELECT * FROM ({MANUAL_AUTOMATED_DIFFERENCES_SQL.split(chr(10), 1)[0][:0]}
+AUTOMATED_SERIES_CALIBRATION_SQL = Q.with_ctes(_OBS, """, pairs AS (SELECT * FROM (
     SELECT station_id, manual_noon AS x, automated_noon AS y FROM (
       SELECT station_id, avg(noon) FILTER (WHERE series = 'manual') AS manual_noon, avg(noon) FILTER (WHERE series = 'automated') AS automated_noon,
         count(*) FILTER (WHERE series = 'manual') AS mr, count(*) FILTER (WHERE series = 'automated') AS ar

@@ -9,8 +9,9 @@ keeps, for every (station, date, reading), the non-null value of the best row by
 3. the later line within a file (a correction re-sent at the end supersedes the original line);
 4. the larger path, only to make ties deterministic.
 
-It is one grouped ``max_by`` over a priority key, so it aggregates on the map side and a station
-holding a third of all rows costs no single task more than its share.
+It is one grouped aggregation per (station, date) with a ``max_by`` per reading over a priority key
+that is null where the reading is null, so it aggregates on the map side and a station holding a
+third of all rows costs no single task more than its share.
 """
 
 from __future__ import annotations
@@ -26,28 +27,33 @@ TEMPERATURE_READINGS = ("morning", "noon", "evening", "tmin", "tmax", "estimated
 PRESSURE_READINGS = ("morning_pressure_hpa", "noon_pressure_hpa", "evening_pressure_hpa")
 
 
-def _long(df: DataFrame, readings: tuple[str, ...]) -> DataFrame:
-    items = F.array(*[F.struct(F.lit(r).alias("reading"), F.col(r).cast("double").alias("value")) for r in readings])
-    return df.select("station_id", "date", "series", "received_at", "path", "line_no",
-                     F.explode(items).alias("item")).select(
-        "station_id", "date", "series", "received_at", "path", "line_no", "item.reading", "item.value")
+def _merge(rows: DataFrame, readings: tuple[str, ...]) -> DataFrame:
+    """One row per station and date with, per reading, the best non-null value and its source."""
+    series_rank = F.when(F.col("series") == "manual", 2).when(F.col("series") == "automated", 1).otherwise(0)
+    priority = F.struct(series_rank.alias("s"), F.unix_micros("received_at").alias("t"),
+                        F.col("line_no").alias("l"), F.col("path").alias("p"))
+    aggs = []
+    for r in readings:
+        value = F.col(r).cast("double")
+        source = F.struct(value.alias("value"), "series", "path", "line_no")
+        aggs += [F.max_by(source, F.when(value.isNotNull(), priority)).alias(f"{r}__best"),
+                 F.count(value).alias(f"{r}__n"),
+                 (F.min(value) == F.max(value)).alias(f"{r}__agree")]
+    merged = rows.groupBy("station_id", "date").agg(*aggs)
+    items = F.array(*[F.struct(F.lit(r).alias("reading"), F.col(f"{r}__best").alias("best"),
+                               F.col(f"{r}__n").alias("candidates"), F.col(f"{r}__agree").alias("agree"))
+                      for r in readings])
+    return merged.select("station_id", "date", F.explode(items).alias("item")).where(F.col("item.candidates") > 0)
 
 
 def homogenized(temperature: DataFrame, pressure: DataFrame) -> DataFrame:
     """Merge decoded rows (with station_id, date, series, received_at, path, line_no) into one value each."""
-    rows = _long(temperature, TEMPERATURE_READINGS).unionByName(_long(pressure, PRESSURE_READINGS))
-    rows = rows.where(F.col("value").isNotNull())
-    series_rank = F.when(F.col("series") == "manual", 2).when(F.col("series") == "automated", 1).otherwise(0)
-    priority = F.struct(series_rank.alias("s"), F.unix_micros("received_at").alias("t"),
-                        F.col("line_no").alias("l"), F.col("path").alias("p"))
-    chosen = F.struct("value", "series", "path", "line_no")
-    merged = rows.groupBy("station_id", "date", "reading").agg(
-        F.max_by(chosen, priority).alias("best"), F.count(F.lit(1)).cast("bigint").alias("candidates"),
-        (F.min("value") == F.max("value")).alias("candidates_agree"))
+    merged = _merge(temperature, TEMPERATURE_READINGS).unionByName(_merge(pressure, PRESSURE_READINGS))
     return merged.select(
-        "station_id", *date_parts(), "reading", F.col("best.value").alias("value"), "candidates",
-        "candidates_agree", F.col("best.series").alias("source_series"), F.col("best.path").alias("source_path"),
-        F.col("best.line_no").alias("source_line_no"))
+        "station_id", *date_parts(), F.col("item.reading").alias("reading"),
+        F.col("item.best.value").alias("value"), F.col("item.candidates").cast("bigint").alias("candidates"),
+        F.col("item.agree").alias("candidates_agree"), F.col("item.best.series").alias("source_series"),
+        F.col("item.best.path").alias("source_path"), F.col("item.best.line_no").alias("source_line_no"))
 
 
 def homogenized_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,15 @@ def daily_temperature(archive: Archive) -> DataFrame:
 def date_parts(date: str = "date") -> list[Column]:
     return [F.year(date).cast("int").alias("year"), F.month(date).cast("int").alias("month"),
             F.dayofmonth(date).cast("int").alias("day")]
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and continue from the written copy.
+
+    For jobs that read the same decoded rows more than once: the decode runs once, and the
+    lineage of later stages starts at shared storage, so a lost executor recomputes from there.
+    """
+    from almanac.sources.storage import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ from almanac.operators.ingest import KINDS, Ingest
 from almanac.operators.layouts import LAYOUTS, TEMPERATURE_COLUMNS
 from almanac.operators.listings import latest_listings
 from almanac.operators.sequences import consecutive_runs, prior_running_max
-from almanac.plans.observations import observations, station_observations
+from almanac.plans.observations import materialized, observations, station_observations
 from almanac.sources.archive import open_archive
 from almanac.sources.storage import fresh_dir, read_dataset, write_dataset
 
@@ -59,7 +59,7 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     kind = 'repeat' when the same date already occurred earlier in the file, else 'late'.
     """
-    obs = observations(open_archive(spark, tables_dir)).select("path", "line_no", "year", "month", "day")
+    obs = materialized(observations(open_archive(spark, tables_dir)).select("path", "line_no", "year", "month", "day"))
     tuple_ = F.struct("year", "month", "day")
     with_prior = prior_running_max(obs, ["path"], "line_no", tuple_, out="prior")
     behind = with_prior.where(F.col("prior").isNotNull() & (tuple_ <= F.col("prior")))

@@ -26,18 +26,19 @@ def shared_root(spark: SparkSession) -> str:
 
     In local mode, when the setting is absent, a private folder is created and registered;
     on a cluster the setting is required, because machine-local folders are not shared.
+    The folder is also registered as the context's checkpoint folder when none is set yet.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="almanac-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -61,10 +62,15 @@ def write_dataset(
     ``files`` asks for at most that many output files per partition folder: without ``shuffle``
     through ``coalesce`` (no data movement; upstream parallelism shrinks with it), with ``shuffle``
     through ``repartition`` (exactly that many non-empty files when rows allow).
-    ``dynamic_overwrite`` replaces only the partition folders present in ``df``.
+    ``dynamic_overwrite`` replaces only the partition folders present in ``df``.  Without ``files``,
+    a partitioned write is rebalanced on its partition columns first.
     """
     if files is not None:
         df = df.repartition(files) if shuffle else df.coalesce(files)
+    elif partition_by:
+        # Group rows by output folder so each folder gets few files; AQE splits oversized folders
+        # into advisory-sized partitions and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(resolve_format(fmt)).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
