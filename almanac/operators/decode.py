@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import numbers as N
-from almanac.functions.text import control_trim, slice_text
+from almanac.functions.text import TRIM_CHARACTERS, control_trim, slice_text
 from almanac.operators.layouts import INCH, INT, MMHG, NUMBER, TEXT, Field, Layout
 
 SHORT_LINE = "short_line"
@@ -93,6 +93,23 @@ def _slot_field(lay: Layout, k: int) -> Field | None:
     return lay.fields[k] if k < len(lay.fields) else None
 
 
+def _sql_case(layout_col: str, layouts: list[Layout], pick, quote: bool = False) -> str | None:
+    """SQL CASE over the row's layout returning ``pick(layout)`` (skipped when None)."""
+    branches = []
+    for lay in layouts:
+        value = pick(lay)
+        if value is None:
+            continue
+        literal = f"'{value}'" if quote else str(value)
+        branches.append(f"WHEN '{lay.name}' THEN {literal}")
+    return f"CASE {layout_col} {' '.join(branches)} END" if branches else None
+
+
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly (every character escaped)."""
+    return "'" + "".join(f"\\u{ord(c):04x}" for c in text) + "'"
+
+
 def decode_mixed(
     lines: DataFrame,
     layouts: Iterable[Layout],
@@ -105,103 +122,96 @@ def decode_mixed(
 
     The layouts are applied as data: field ``k`` of the row's layout gives slot ``k`` its offsets
     and rule through small CASE lookups, each slot is sliced, trimmed and parsed once, and every
-    output column then picks its slot for the row's layout.  The whole decode is two narrow
-    projections that compile to compact generated code whatever the number of layouts.  A column
-    a row's layout lacks is null; rows of an unknown layout are malformed (``unknown_layout``).
+    output column then picks its slot for the row's layout.  The decode is four narrow projections
+    (texts, parses, verdicts and values, named columns) written as SQL expressions, so building the
+    plan is cheap and the generated code stays compact for any number of layouts.  A column a row's
+    layout lacks is null; rows of an unknown layout are malformed (``unknown_layout``).
     """
-    keep = list(keep)
+    keep = [f"`{c}`" for c in keep]
     layouts = list(layouts)
-    lay_col, value = F.col(layout_col), F.col(value_col)
-    slots = max(len(lay.fields) for lay in layouts)
-    min_length = _by_layout(lay_col, layouts, lambda lay: lay.min_length)
-    known = lay_col.isin(*[lay.name for lay in layouts])
+    lay, value = f"`{layout_col}`", f"`{value_col}`"
+    slots = max(len(lay_.fields) for lay_ in layouts)
+    names = ", ".join(f"'{lay_.name}'" for lay_ in layouts)
+    trim_chars = _sql_string(TRIM_CHARACTERS)
+    plain_int = _sql_string(N.PLAIN_INTEGER)
+    plain_dec = _sql_string(N.PLAIN_DECIMAL)
+    min_length = _sql_case(lay, layouts, lambda l_: l_.min_length)
 
     # Stage 1: the trimmed text of every slot, sliced at the row's layout offsets.
-    texts = []
+    stage1 = [*keep, f"{lay} AS _layout", f"coalesce({lay} IN ({names}), false) AS _known",
+              f"coalesce(length({value}) < {min_length}, true) AS _short"]
     for k in range(slots):
-        start = _by_layout(lay_col, layouts, lambda lay: f.start if (f := _slot_field(lay, k)) else None)
-        width = _by_layout(lay_col, layouts, lambda lay: (
-            (_OPEN_END if f.end is None else f.end - f.start) if (f := _slot_field(lay, k)) else None))
-        texts.append(control_trim(F.when(F.length(value) > start, F.substr(value, start + 1, width))).alias(f"_t{k}"))
-    staged = lines.select(*[F.col(c) for c in keep], lay_col.alias("_layout"), known.alias("_known"),
-                          F.coalesce(F.length(value) < min_length, F.lit(True)).alias("_short"), *texts)
-    lay_col = F.col("_layout")
+        start = _sql_case(lay, layouts, lambda l_: f.start if (f := _slot_field(l_, k)) else None)
+        width = _sql_case(lay, layouts, lambda l_: (
+            (_OPEN_END if f.end is None else f.end - f.start) if (f := _slot_field(l_, k)) else None))
+        stage1.append(f"btrim(CASE WHEN length({value}) > {start} THEN substr({value}, {start} + 1, {width}) END, "
+                      f"{trim_chars}) AS _t{k}")
+    staged = lines.selectExpr(*stage1)
 
     # Stage 2: parse each slot once (integer or exact decimal, missing token, blank).
-    parsed_cols = []
+    base = [*keep, "_layout", "_known", "_short"]
+    stage2 = list(base)
     slot_rules = []
     for k in range(slots):
-        text = F.col(f"_t{k}")
-        rules = {f.rule for lay in layouts if (f := _slot_field(lay, k))}
+        t = f"_t{k}"
+        rules = {f.rule for l_ in layouts if (f := _slot_field(l_, k))}
         slot_rules.append(rules)
-        parsed_cols += [
-            (N.parse_integer(text) if INT in rules else F.lit(None).cast("int")).alias(f"_i{k}"),
-            (N.parse_decimal(text) if rules - {INT} else F.lit(None).cast(N.READING_DECIMAL)).alias(f"_n{k}"),
-            F.coalesce(N.is_missing(text), F.lit(False)).alias(f"_m{k}"),
-            (text.isNull() | (text == F.lit(""))).alias(f"_e{k}"),
+        stage2 += [
+            f"CASE WHEN {t} RLIKE {plain_int} THEN try_cast({t} AS INT) END AS _i{k}" if INT in rules
+            else f"CAST(NULL AS INT) AS _i{k}",
+            f"CASE WHEN {t} RLIKE {plain_dec} THEN try_cast({t} AS {N.READING_DECIMAL}) END AS _n{k}"
+            if rules - {INT} else f"CAST(NULL AS {N.READING_DECIMAL}) AS _n{k}",
+            f"coalesce({t} = '{N.MISSING_TOKEN}', false) AS _m{k}",
+            f"({t} IS NULL OR {t} = '') AS _e{k}",
         ]
-    parsed = staged.select(*[F.col(c) for c in keep], "_layout", "_known", "_short", *parsed_cols)
+    parsed = staged.selectExpr(*stage2)
 
     # Stage 3: per-slot verdict and converted value under the row's rule.
-    slot_cols = []
+    stage3 = list(base)
     for k in range(slots):
         rules = slot_rules[k]
-        rule = _by_layout(lay_col, layouts, lambda lay: f.rule if (f := _slot_field(lay, k)) else None)
-        integer, number = F.col(f"_i{k}"), F.col(f"_n{k}")
-        missing, blank = F.col(f"_m{k}"), F.col(f"_e{k}")
-        absent = [lay.name for lay in layouts if _slot_field(lay, k) is None]
-        checks = {
-            INT: integer.isNull(),
-            TEXT: number.isNull() & ~missing & ~blank,
-            NUMBER: number.isNull() & ~missing,
-        }
+        rule = _sql_case("_layout", layouts, lambda l_: f.rule if (f := _slot_field(l_, k)) else None, quote=True)
+        i, n, m, e = f"_i{k}", f"_n{k}", f"_m{k}", f"_e{k}"
+        checks = {INT: f"{i} IS NULL", TEXT: f"({n} IS NULL AND NOT {m} AND NOT {e})", NUMBER: f"({n} IS NULL AND NOT {m})"}
         kinds = {TEXT if r == TEXT else INT if r == INT else NUMBER for r in rules}
         if len(kinds) == 1:
             bad = checks[next(iter(kinds))]
         else:
-            bad = None
-            for r in sorted(rules):
-                check = checks[TEXT if r == TEXT else INT if r == INT else NUMBER]
-                bad = F.when(rule == r, check) if bad is None else bad.when(rule == r, check)
+            bad = "CASE " + " ".join(
+                f"WHEN {rule} = '{r}' THEN {checks[TEXT if r == TEXT else INT if r == INT else NUMBER]}"
+                for r in sorted(rules)) + " END"
+        absent = [l_.name for l_ in layouts if _slot_field(l_, k) is None]
         if absent:
-            bad = F.when(lay_col.isin(*absent), F.lit(False)).otherwise(bad)
-        converters = {INCH: N.tenth_inch_to_hpa, MMHG: N.mmhg_to_hpa}
-        reading = None
+            bad = f"CASE WHEN _layout IN ({', '.join(repr(a) for a in absent)}) THEN false ELSE {bad} END"
         if rules - {INT}:
-            reading = N.round_half_up(number)
-            for r in sorted(rules & set(converters)):
-                reading = F.when(rule == r, converters[r](number)).otherwise(reading)
-        slot_cols += [
-            integer.alias(f"_int{k}"),
-            (N.as_double(reading) if reading is not None else F.lit(None).cast("double")).alias(f"_dbl{k}"),
-            F.coalesce(bad, F.lit(False)).alias(f"_bad{k}"),
-        ]
-    staged = parsed.select(*[F.col(c) for c in keep], "_layout", "_known", "_short", *slot_cols)
+            reading = f"round({n}, 2)"
+            if INCH in rules:
+                reading = f"CASE WHEN {rule} = '{INCH}' THEN round({n} * {N.TENTH_INCH_HPA}BD, 2) ELSE {reading} END"
+            if MMHG in rules:
+                product = f"{n} * {N.MMHG_HPA}BD"
+                away = f"CASE WHEN {product} >= 0 THEN ceil({product}, 2) ELSE floor({product}, 2) END"
+                reading = f"CASE WHEN {rule} = '{MMHG}' THEN {away} ELSE {reading} END"
+            dbl = f"CAST({reading} AS DOUBLE)"
+        else:
+            dbl = "CAST(NULL AS DOUBLE)"
+        stage3 += [f"{i} AS _int{k}", f"{dbl} AS _dbl{k}", f"coalesce({bad}, false) AS _bad{k}"]
+    decided = parsed.selectExpr(*stage3)
 
-    lay_col = F.col("_layout")
-    outputs = []
+    # Stage 4: named columns, the malformed flag and the first problem.
+    stage4 = list(keep)
     for name in columns:
         date_part = name in ("year", "month", "day")
-        expr = None
-        for lay in layouts:
-            for k, fld in enumerate(lay.fields):
-                if fld.name == name:
-                    ref = F.col(f"_int{k}" if date_part else f"_dbl{k}")
-                    cond = lay_col == lay.name
-                    expr = F.when(cond, ref) if expr is None else expr.when(cond, ref)
-        outputs.append((expr if expr is not None else F.lit(None)).cast("int" if date_part else "double").alias(name))
-    known = F.col("_known")
-    problems = [F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_layout")),
-                F.when(F.col("_short"), F.lit(SHORT_LINE))]
-    for k in range(slots):
-        field_name = _by_layout(lay_col, layouts, lambda lay: f.name if (f := _slot_field(lay, k)) else None)
-        problems.append(F.when(F.col(f"_bad{k}"), field_name))
-    problem = F.coalesce(*problems)
-    malformed = ~F.coalesce(known, F.lit(False)) | F.col("_short")
+        branches = [f"WHEN '{l_.name}' THEN {'_int' if date_part else '_dbl'}{k}"
+                    for l_ in layouts for k, f in enumerate(l_.fields) if f.name == name]
+        expr = f"CASE _layout {' '.join(branches)} END" if branches else "NULL"
+        stage4.append(f"CAST({expr} AS {'INT' if date_part else 'DOUBLE'}) AS `{name}`")
+    malformed = " OR ".join(["NOT _known", "_short", *[f"_bad{k}" for k in range(slots)]])
+    problems = ["CASE WHEN NOT _known THEN 'unknown_layout' END", f"CASE WHEN _short THEN '{SHORT_LINE}' END"]
     for k in range(slots):
-        malformed = malformed | F.col(f"_bad{k}")
-    return staged.select(*[F.col(c) for c in keep], *outputs,
-                         F.coalesce(malformed, F.lit(True)).alias("malformed"), problem.alias("problem"))
+        field_name = _sql_case("_layout", layouts, lambda l_: f.name if (f := _slot_field(l_, k)) else None, quote=True)
+        problems.append(f"CASE WHEN _bad{k} THEN {field_name} END")
+    stage4 += [f"coalesce({malformed}, true) AS malformed", f"coalesce({', '.join(problems)}) AS problem"]
+    return decided.selectExpr(*stage4)
 
 
 def raw_fields(lines: DataFrame, lay: Layout, keep: Iterable[str] = ("path", "line_no"),

@@ -112,11 +112,12 @@ class Ingest:
         stats = self.decoded.groupBy("path").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("malformed")).alias("bad_lines"),
-            F.min_by("value", "line_no").alias("first_line"),
+            # Only the first line's length matters; a fixed-width buffer keeps this a hash aggregate.
+            F.min_by(F.length("value"), "line_no").alias("first_length"),
         )
         joined = self.kind_listings.select("path", "layout").join(stats, "path", "left")
         lines = F.coalesce(F.col("lines"), F.lit(0))
-        gate_ok = gate_passes(F.col("layout"), F.length("first_line"), self.layouts)
+        gate_ok = gate_passes(F.col("layout"), F.col("first_length"), self.layouts)
         status = (
             F.when(lines == 0, F.lit("empty_or_missing"))
             .when(~gate_ok, F.lit("wrong_width"))

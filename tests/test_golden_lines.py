@@ -85,3 +85,12 @@ def test_p3_legacy_ignores_junk_morning(spark):
     line = "  1862   1   1  xx.x   755.0 760.0"
     assert decode(spark.createDataFrame([(line,)], "value string"), P3).first()["malformed"]
     assert not decode(spark.createDataFrame([(line,)], "value string"), P3_LEGACY).first()["malformed"]
+
+
+def test_mixed_decode_trims_tabs_and_controls_but_not_no_break_space(spark):
+    tabbed = "1859\t 1  1 \t-2.5   1.0 -11.2 -12.0   1.5"
+    nbsp = "1859  1  1  -2.5   1.0 -11.2 -12.0   1.5"
+    df = spark.createDataFrame([("T2", tabbed), ("T2", nbsp)], "layout string, value string")
+    rows = {r["value"]: r for r in decode_mixed(df, [LAYOUTS["T2"]], TEMPERATURE_COLUMNS, keep=["value"]).collect()}
+    assert not rows[tabbed]["malformed"] and rows[tabbed]["morning"] == -2.5
+    assert rows[nbsp]["malformed"] and rows[nbsp]["problem"] == "morning"
