@@ -4,7 +4,8 @@ The manifest is read as a stream (``readStream`` over a folder where listings la
 files, oldest first).  Each micro-batch, in ``foreachBatch``:
 
 1. reduces the batch to one listing per path, its earliest (``first_listings``);
-2. drops paths already taken by an earlier batch (anti join with the ``processed`` table);
+2. drops paths already seen by an earlier batch (anti join with the ``processed`` table), so a
+   path is judged by its first listing only, whatever later listings say;
 3. validates and decodes the new files exactly like the batch publish jobs;
 4. appends the loaded rows to the era (or period) datasets and the report, then records the paths
    as processed.
@@ -88,11 +89,14 @@ def process_listings(archive: Archive, outputs: StreamOutputs, kind: str, batch:
     provenance), pressure rows to ``data/periods/period=<p>/batch_id=<b>`` (Parquet).
     """
     spark = archive.spark
-    new = first_listings(batch).where(layout_kind(F.col("layout")) == kind)
+    # Every path seen for the first time is recorded, whatever its kind: a path first listed with a
+    # layout of the other kind is never taken later under a re-listing.
+    first_seen = first_listings(batch)
     seen = _processed_before(spark, outputs, batch_id)
     if seen is not None:
-        new = new.join(seen, "path", "left_anti")
-    new = new.persist()
+        first_seen = first_seen.join(seen, "path", "left_anti")
+    first_seen = first_seen.persist()
+    new = first_seen.where(layout_kind(F.col("layout")) == kind)
     ingest = Ingest(archive, kind, listings_df=new)
     decoded = ingest.decoded.persist()
     try:
@@ -108,10 +112,10 @@ def process_listings(archive: Archive, outputs: StreamOutputs, kind: str, batch:
         else:
             rows = with_period(loaded).select("path", "line_no", "period", "layout", *PRESSURE_COLUMNS)
             _write_batch(rows, outputs.dataset("periods"), batch_id, "parquet", partition_by=("period",))
-        _write_batch(new.select("path"), outputs.processed, batch_id)
+        _write_batch(first_seen.select("path"), outputs.processed, batch_id)
     finally:
         decoded.unpersist()
-        new.unpersist()
+        first_seen.unpersist()
 
 
 def start_file_ingest(archive: Archive, landing_dir: str, outputs: StreamOutputs, kind: str,
