@@ -49,23 +49,49 @@ def field_value(text: Column, rule: str) -> tuple[Column, Column]:
     return N.as_double(converted), bad
 
 
-def layout_expressions(value: Column, lay: Layout) -> tuple[dict[str, Column], Column, Column]:
+def text_value(text: Column, fld: Field, kind: str) -> Column:
+    """A field rendered the way the original notebooks stored it (``as_text`` mode).
+
+    Temperature date parts stay integers; pressure date parts and pass-through readings keep
+    their trimmed text; parsed readings become two-decimal text, with 'NaN' kept as written.
+    """
+    if fld.rule == INT:
+        return N.parse_integer(text) if kind == "temperature" else F.coalesce(text, F.lit(""))
+    if fld.rule == TEXT:
+        return F.coalesce(text, F.lit(""))
+    number = N.parse_decimal(text)
+    if fld.rule == INCH:
+        number = N.tenth_inch_to_hpa(number)
+    elif fld.rule == MMHG:
+        number = N.mmhg_to_hpa(number)
+    else:
+        number = N.round_half_up(number)
+    return F.when(N.is_missing(text), F.lit(N.MISSING_TOKEN)).otherwise(number.cast("decimal(38,2)").cast("string"))
+
+
+def layout_expressions(value: Column, lay: Layout, as_text: bool = False) -> tuple[dict[str, Column], Column, Column]:
     """Per-column value expressions, the malformed flag and the problem label for one layout."""
     values: dict[str, Column] = {}
     problems: list[Column] = []
     short = F.length(value) < F.lit(lay.min_length)
     problems.append(F.when(short, F.lit(SHORT_LINE)))
     for fld in lay.fields:
-        typed, bad = field_value(field_text(value, fld), fld.rule)
-        values[fld.name] = typed
+        text = field_text(value, fld)
+        typed, bad = field_value(text, fld.rule)
+        values[fld.name] = text_value(text, fld, lay.kind) if as_text else typed
         problems.append(F.when(bad, F.lit(fld.name)))
     problem = F.coalesce(*problems)
     return values, problem.isNotNull(), problem
 
 
-def decode(lines: DataFrame, lay: Layout, keep: Iterable[str] = (), value_col: str = "value") -> DataFrame:
-    """Decode lines of a single layout: ``keep`` columns, the layout's columns, ``malformed``, ``problem``."""
-    values, malformed, problem = layout_expressions(F.col(value_col), lay)
+def decode(lines: DataFrame, lay: Layout, keep: Iterable[str] = (), value_col: str = "value",
+           as_text: bool = False) -> DataFrame:
+    """Decode lines of a single layout: ``keep`` columns, the layout's columns, ``malformed``, ``problem``.
+
+    ``as_text`` returns the values as the original notebooks stored them (see ``text_value``)
+    instead of typed columns; the malformed flag is the same in both modes.
+    """
+    values, malformed, problem = layout_expressions(F.col(value_col), lay, as_text)
     return lines.select(
         *[F.col(c) for c in keep],
         *[expr.alias(name) for name, expr in values.items()],

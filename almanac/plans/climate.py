@@ -21,6 +21,7 @@ from almanac.plans.observations import (
     observations,
     station_observations,
 )
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import open_archive
 
 NORMAL_FIRST_YEAR = 1961
@@ -161,8 +162,6 @@ def station_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 _MEAN = ("(CASE WHEN (morning IS NOT NULL)::INT + (noon IS NOT NULL)::INT + (evening IS NOT NULL)::INT > 0 THEN "
          "(coalesce(morning, 0) + coalesce(noon, 0) + coalesce(evening, 0)) / "
          "((morning IS NOT NULL)::INT + (noon IS NOT NULL)::INT + (evening IS NOT NULL)::INT) END)")

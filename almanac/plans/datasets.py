@@ -16,6 +16,7 @@ from almanac.plans.temperature import (
     published_rows,
     unify_temperature,
 )
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import open_archive
 from almanac.sources.storage import AVRO, fresh_dir, read_dataset, write_dataset
 
@@ -79,8 +80,6 @@ def year_partitioned_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 _NINE = ", ".join(Q.T_COLUMNS)
 AVRO_SCAN_SQL = Q.with_ctes(Q.TEMPERATURE_CTES, "SELECT year, month, day, morning, noon, evening, tmin, tmax FROM tload WHERE layout = 'T2'")
 AVRO_APPEND_SQL = Q.with_ctes(Q.TEMPERATURE_CTES, "SELECT year, month, day, morning, noon, evening FROM tload, (VALUES (1), (2)) c(k) WHERE layout = 'T1'")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from almanac.operators.decode import decode
 from almanac.operators.ingest import Ingest
 from almanac.operators.layouts import P1, P2, P3, P3_LEGACY, P4, P5, T1, T2, T3, Layout
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import Archive, open_archive
 
 
@@ -80,8 +81,6 @@ def filter_year(spark: SparkSession, tables_dir: str, year: int = 1859) -> DataF
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 _T = Q.TEMPERATURE_CTES
 _P = Q.PRESSURE_CTES
 

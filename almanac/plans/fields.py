@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from almanac.functions import numbers as N
 from almanac.functions.sql import MMHG_FUNCTION, TENTH_INCH_FUNCTION, register_conversions
 from almanac.functions.text import control_trim, slice_text
-from almanac.operators.layouts import LAYOUTS, P2, P3, P5, T2, TEXT, Field, Layout
-from almanac.operators.listings import latest_listings, layout_kind
+from almanac.operators.layouts import LAYOUTS, P2, P3, P5, T2, Field, Layout
+from almanac.operators.listings import latest_listings
 from almanac.plans.files import listed_file_lines
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import Archive, open_archive
 
 
@@ -153,8 +154,6 @@ def sql_callable_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 
 def _of_layout(code: str, table: str) -> str:
     return (f"(SELECT l.path, l.line_no, l.value FROM {table} l JOIN listing m ON l.path = m.path "

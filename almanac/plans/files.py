@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.paths import basename, period_from_name
-from almanac.operators.ingest import Ingest, first_lines, gate_passes, ingest_report as build_report
+from almanac.operators.ingest import first_lines, gate_passes, ingest_report as build_report
 from almanac.operators.layouts import T1, T2, T3
 from almanac.operators.listings import latest_listings, layout_kind
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import Archive, open_archive
 
 
@@ -151,7 +152,9 @@ def file_copies(lines: DataFrame) -> DataFrame:
     candidates = prints.join(groups.where(F.col("members") > 1), ["n", "h1", "h2"]) \
         .where(F.col("path") != F.col("copy_of")).select("path", "copy_of", "n")
     mine = lines.join(candidates, "path")
-    theirs = lines.select(F.col("path").alias("copy_of"), "line_no", F.col("value").alias("their_value"))
+    representatives = candidates.select(F.col("copy_of").alias("path")).distinct()
+    theirs = lines.join(representatives, "path", "left_semi").select(
+        F.col("path").alias("copy_of"), "line_no", F.col("value").alias("their_value"))
     compared = mine.join(theirs, ["copy_of", "line_no"], "left")
     verdict = compared.groupBy("path", "copy_of", "n").agg(
         F.count_if(F.col("their_value").isNull() | (F.col("their_value") != F.col("value"))).alias("differences"),
@@ -170,8 +173,6 @@ def identical_file_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 TEXT_SCAN_SQL = """SELECT 'temperature' AS kind, path, line_no, value FROM temperature_lines
 UNION ALL SELECT 'pressure', path, line_no, value FROM pressure_lines"""
 

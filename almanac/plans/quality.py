@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from almanac.functions.calendar import days_in_year, is_real_date
 from almanac.operators.ingest import KINDS, Ingest
-from almanac.operators.layouts import LAYOUTS, TEMPERATURE_COLUMNS
+from almanac.operators.layouts import TEMPERATURE_COLUMNS
 from almanac.operators.listings import latest_listings
-from almanac.operators.sequences import consecutive_runs, prior_running_max
+from almanac.operators.sequences import prior_running_max
 from almanac.plans.observations import materialized, observations, station_observations
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import open_archive
 from almanac.sources.storage import fresh_dir, read_dataset, write_dataset
 
@@ -142,8 +143,6 @@ def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 _OBS = Q.TEMPERATURE_CTES + ",\nobs AS (SELECT path, line_no, station_id, series, " + ", ".join(Q.T_COLUMNS) + " FROM tload)"
 _REAL = Q.VALID_DATE
 

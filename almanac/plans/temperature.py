@@ -22,6 +22,7 @@ from almanac.operators.ingest import Ingest
 from almanac.operators.layouts import T1, T2, T3, TEMPERATURE_COLUMNS, TEMPERATURE_LAYOUTS, typed_schema
 from almanac.operators.unify import align, superset_schema, union_all
 from almanac.plans.decoders import era_rows
+from almanac.plans import sql_fragments as Q
 from almanac.sources.archive import Archive, open_archive
 from almanac.sources.storage import AVRO, fresh_dir, read_dataset, write_dataset
 
@@ -221,8 +222,6 @@ def missing_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
-from almanac.plans import sql_fragments as Q  # noqa: E402
-
 _NINE = ", ".join(Q.T_COLUMNS)
 _ERA = "CASE layout WHEN 'T1' THEN '1756_1858' WHEN 'T2' THEN '1859_1960' ELSE '1961_TillDate' END"
 

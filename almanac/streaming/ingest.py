@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from almanac.functions.calendar import utc_day
 from almanac.operators.ingest import Ingest
-from almanac.operators.layouts import PRESSURE_COLUMNS, PRESSURE_LAYOUTS, TEMPERATURE_COLUMNS, TEMPERATURE_LAYOUTS
+from almanac.operators.layouts import PRESSURE_COLUMNS, TEMPERATURE_COLUMNS, TEMPERATURE_LAYOUTS
 from almanac.operators.listings import first_listings, layout_kind
 from almanac.plans.pressure import with_period
 from almanac.sources.archive import Archive

@@ -94,3 +94,30 @@ def test_mixed_decode_trims_tabs_and_controls_but_not_no_break_space(spark):
     rows = {r["value"]: r for r in decode_mixed(df, [LAYOUTS["T2"]], TEMPERATURE_COLUMNS, keep=["value"]).collect()}
     assert not rows[tabbed]["malformed"] and rows[tabbed]["morning"] == -2.5
     assert rows[nbsp]["malformed"] and rows[nbsp]["problem"] == "morning"
+
+
+# Golden lines rendered the way the original notebooks stored them (values made up for the tests).
+AS_TEXT = [
+    ("T1", " 1756   1   1    -8.7 -10.3   -9.0", (1756, 1, 1, "-8.7", "-10.3", "-9.0")),
+    ("T1", " 1756   2  29     0.5   3.0    NaN", (1756, 2, 29, "0.5", "3.0", "NaN")),
+    ("T2", "1859  1  1  -2.5   1.0 -11.2 -12.0   1.5", (1859, 1, 1, "-2.50", "1.00", "-11.20", "-12.00", "1.50")),
+    ("T2", "1960 12 31 0.125     2  -0.4   NaN   NaN", (1960, 12, 31, "0.13", "2.00", "-0.40", "NaN", "NaN")),
+    ("T3", "2013  1  1  -1.0   0.4  -0.6  -2.2   0.9   -0.5",
+     (2013, 1, 1, "-1.00", "0.40", "-0.60", "-2.20", "0.90", "-0.50")),
+    ("P1", "1756   1  1  25.31    4.0  25.35    6.5  25.40    5.0",
+     ("1756", "1", "1", "25.31", "4.0", "25.35", "6.5", "25.40", "5.0")),
+    ("P1", "1858  12 31  24.98    NaN  25.02    NaN  25.10", ("1858", "12", "31", "24.98", "NaN", "25.02", "NaN", "25.10", "")),
+    ("P2", "1859   1  1   255.0  12.0  254.5   300.0  13.5  256.1   250.0  12.5 249.4",
+     ("1859", "1", "1", "863.53", "12.0", "861.84", "1015.92", "13.5", "867.25", "846.60", "12.5", "844.57")),
+    ("P3_LEGACY", "  1862   1   1  750.0  755.0 760.0", ("1862", "1", "1", "1006.59", "1006.59", "1013.25")),
+    ("P4", "  1938   1   1  1013.2   998.7 1001.0", ("1938", "1", "1", "1013.2", "998.7", "1001.0")),
+    ("P5", "1961  1  1 1013.2  998.7 1001.0", ("1961", "1", "1", "1013.20", "998.70", "1001.00")),
+    ("P5", "2017  12 31    NaN  998.71001.0", ("2017", "12", "31", "NaN", "998.70", "1001.00")),
+]
+
+
+@pytest.mark.parametrize("code,line,expected", AS_TEXT)
+def test_golden_line_as_text(spark, code, line, expected):
+    lay = P3_LEGACY if code == "P3_LEGACY" else LAYOUTS[code]
+    row = decode(spark.createDataFrame([(line,)], "value string"), lay, as_text=True).first()
+    assert tuple(row[c] for c in lay.columns) == expected
