@@ -223,20 +223,24 @@ def decode_mixed(
         stage3 += [f"{i} AS _int{k}", f"{dbl} AS _dbl{k}", f"coalesce({bad}, false) AS _bad{k}"]
     decided = parsed.selectExpr(*stage3)
 
-    # Stage 4: named columns, the malformed flag and the first problem.
-    stage4 = list(keep)
+    # Stage 4: named columns, the malformed flag and the first problem.  They are emitted through a
+    # one-row generator so that later filters on decoded columns (real dates, non-null readings) run
+    # on the decoded values instead of being pushed below this point, where they would re-run the
+    # whole slot parsing inside the join with the listings.
+    fields = []
     for name in columns:
         date_part = name in ("year", "month", "day")
         branches = [f"WHEN '{l_.name}' THEN {'_int' if date_part else '_dbl'}{k}"
                     for l_ in layouts for k, f in enumerate(l_.fields) if f.name == name]
         expr = f"CASE _layout {' '.join(branches)} END" if branches else "NULL"
-        stage4.append(f"CAST({expr} AS {'INT' if date_part else 'DOUBLE'}) AS `{name}`")
+        fields.append(f"'{name}', CAST({expr} AS {'INT' if date_part else 'DOUBLE'})")
     malformed = " OR ".join(["NOT _known", "_short", *[f"_bad{k}" for k in range(slots)]])
     problems = ["CASE WHEN NOT _known THEN 'unknown_layout' END", f"CASE WHEN _short THEN '{SHORT_LINE}' END"]
     for k in range(slots):
         field_name = _sql_case("_layout", layouts, lambda l_: f.name if (f := _slot_field(l_, k)) else None, quote=True)
         problems.append(f"CASE WHEN _bad{k} THEN {field_name} END")
-    stage4 += [f"coalesce({malformed}, true) AS malformed", f"coalesce({', '.join(problems)}) AS problem"]
+    fields += [f"'malformed', coalesce({malformed}, true)", f"'problem', coalesce({', '.join(problems)})"]
+    stage4 = [*keep, f"inline(array(named_struct({', '.join(fields)})))"]
     return decided.selectExpr(*stage4)
 
 

@@ -51,13 +51,15 @@ def date_parts(date: str = "date") -> list[Column]:
             F.dayofmonth(date).cast("int").alias("day")]
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and continue from the written copy.
+def materialized(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the session's shared folder and read it back.
 
-    For jobs that read the same decoded rows more than once: the decode runs once, and the
-    lineage of later stages starts at shared storage, so a lost executor recomputes from there.
+    For jobs that read the same decoded rows more than once: the decode runs once, and later
+    stages start from shared storage, so a lost executor recomputes from the written table.
+    (A reliable ``checkpoint()`` would compute the rows twice: once to count, once to write.)
     """
-    from almanac.sources.storage import shared_root
+    from almanac.sources.storage import fresh_dir
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    target = fresh_dir(df.sparkSession, label)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
