@@ -46,6 +46,20 @@ def monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("morning").alias("morning"), F.avg("noon").alias("noon"), F.avg("evening").alias("evening"))
 
 
+def monthly_pressure_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar month: contributing years and mean morning, noon, evening air pressure (hPa).
+
+    Rows are the decoded rows of loaded pressure files with a station, months 1 to 12; repeats count.
+    """
+    archive = open_archive(spark, tables_dir)
+    rows = Ingest(archive, "pressure").loaded.where(
+        F.col("station_id").isNotNull() & F.col("month").between(1, 12))
+    return rows.groupBy("station_id", "month").agg(
+        F.count_distinct("year").cast("bigint").alias("years"),
+        F.avg("morning_pressure_hpa").alias("morning_hpa"), F.avg("noon_pressure_hpa").alias("noon_hpa"),
+        F.avg("evening_pressure_hpa").alias("evening_hpa"))
+
+
 def rolling_30_year_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and year, the plain mean of the annual means over the trailing thirty years."""
     annual = annual_temperature_summary(spark, tables_dir).where(F.col("mean_temp").isNotNull())
@@ -174,6 +188,10 @@ ANNUAL_TEMPERATURE_SUMMARY_SQL = Q.with_ctes(_OBS, """SELECT station_id, year, C
   avg(row_mean) AS mean_temp, min(tmin) AS min_tmin, max(tmax) AS max_tmax FROM obs GROUP BY station_id, year""")
 MONTHLY_CLIMATOLOGY_SQL = Q.with_ctes(_OBS, """SELECT station_id, month, CAST(count(DISTINCT year) AS BIGINT) AS years,
   avg(morning) AS morning, avg(noon) AS noon, avg(evening) AS evening FROM obs WHERE month BETWEEN 1 AND 12 GROUP BY station_id, month""")
+MONTHLY_PRESSURE_CLIMATOLOGY_SQL = Q.with_ctes(Q.PRESSURE_CTES, """SELECT station_id, month,
+  CAST(count(DISTINCT year) AS BIGINT) AS years, avg(morning_pressure_hpa) AS morning_hpa,
+  avg(noon_pressure_hpa) AS noon_hpa, avg(evening_pressure_hpa) AS evening_hpa
+  FROM pload WHERE station_id IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY station_id, month""")
 ROLLING_30_YEAR_NORMALS_SQL = Q.with_ctes(_OBS, """, annual AS (SELECT station_id, year, avg(row_mean) AS mean_temp FROM obs GROUP BY station_id, year)
   SELECT a.station_id, a.year, CAST(count(*) AS INTEGER) AS years_used, avg(b.mean_temp) AS normal
   FROM annual a JOIN annual b ON a.station_id = b.station_id AND b.year BETWEEN a.year - 29 AND a.year
