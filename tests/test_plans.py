@@ -28,3 +28,16 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan(archive.manifest.where("layout = 'T2'").select("path"))
     assert "PushedFilters: [IsNotNull(layout), EqualTo(layout,T2)]" in text
     assert "ReadSchema: struct<path:string,layout:string>" in text
+
+
+def test_filters_on_decoded_columns_do_not_repeat_the_decode(spark):
+    from pyspark.sql import functions as F
+
+    from almanac.operators.layouts import TEMPERATURE_LAYOUTS
+    from almanac.plans.observations import station_observations
+
+    archive = open_archive(spark, data_dir("sf0.001"))
+    df = station_observations(archive).where(F.col("row_mean").isNotNull() & (F.col("tmax") > 0))
+    slots = max(len(lay.fields) for lay in TEMPERATURE_LAYOUTS)
+    # One integer-or-decimal check per slot in each of the two passes (file report, loaded lines).
+    assert plan(df).count("RLIKE") == 2 * slots
