@@ -48,7 +48,9 @@ def first_line_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _width_gate(archive: Archive, layouts) -> DataFrame:
     listings = latest_listings(archive.manifest).filter(F.col("layout").isin(*[lay.name for lay in layouts]))
-    firsts = first_lines(archive.temperature_lines)
+    # Only the first line's length is needed: a fixed-width buffer keeps this a hash aggregate.
+    firsts = archive.temperature_lines.groupBy("path").agg(
+        F.min_by(F.length("value"), "line_no").alias("length"))
     joined = listings.select("path", "layout").join(firsts, "path")
     return joined.select(
         "path", "layout", F.col("length").cast("int").alias("first_length"),
