@@ -64,3 +64,32 @@ def homogenized_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         loaded = Ingest(archive, kind).loaded.where(F.col("station_id").isNotNull())
         parts.append(dated(loaded))
     return homogenized(parts[0], parts[1])
+
+
+def series_breaks(merged: DataFrame) -> DataFrame:
+    """Dates where the chosen source series of a station's reading changes from the previous date.
+
+    ``merged`` is the output of ``homogenized``.  Only changes between two known series count.
+    Each window runs over one station's dates for one reading, a number bounded by the calendar
+    span of the archive, however many raw rows the station has.
+    """
+    from pyspark.sql import Window
+
+    dated_rows = merged.where(F.col("source_series").isNotNull()).withColumn(
+        "date", F.make_date("year", "month", "day"))
+    w = Window.partitionBy("station_id", "reading").orderBy("date")
+    prior = dated_rows.select(
+        "station_id", "reading", "date", "year", "month", "day", "value", "source_series",
+        F.lag("date").over(w).alias("previous_date"), F.lag("value").over(w).alias("previous_value"),
+        F.lag("source_series").over(w).alias("previous_series"))
+    breaks = prior.where(F.col("previous_series").isNotNull() & (F.col("previous_series") != F.col("source_series")))
+    return breaks.select(
+        "station_id", "reading", "year", "month", "day",
+        F.col("previous_series").alias("from_series"), F.col("source_series").alias("to_series"),
+        F.datediff("date", "previous_date").cast("int").alias("days_since_previous"),
+        F.col("previous_value"), F.col("value"), (F.col("value") - F.col("previous_value")).alias("jump"))
+
+
+def homogenized_series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a station's homogenized series switches between manual and automated sources."""
+    return series_breaks(homogenized_daily_series(spark, tables_dir))

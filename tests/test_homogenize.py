@@ -30,3 +30,16 @@ def test_precedence(spark):
     assert got["morning_pressure_hpa"]["value"] == 1000.0
     assert "noon_pressure_hpa" not in got
     assert not got["morning"]["candidates_agree"]
+
+
+def test_series_breaks(spark):
+    from almanac.plans.homogenize import series_breaks
+
+    rows = [(1, 1990, 5, 17, "noon", 1.0, "manual"), (1, 1990, 5, 18, "noon", 2.0, "automated"),
+            (1, 1990, 5, 20, "noon", 2.5, "automated"), (1, 1990, 5, 21, "noon", 1.5, "manual"),
+            (1, 1990, 5, 22, "noon", 1.0, None), (2, 1990, 5, 17, "noon", 0.0, "manual")]
+    merged = spark.createDataFrame(rows, "station_id bigint, year int, month int, day int, reading string, "
+                                         "value double, source_series string")
+    got = sorted((r["day"], r["from_series"], r["to_series"], r["days_since_previous"], r["jump"])
+                 for r in series_breaks(merged).collect())
+    assert got == [(18, "manual", "automated", 1, 1.0), (21, "automated", "manual", 1, -1.0)]
