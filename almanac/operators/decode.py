@@ -143,9 +143,12 @@ def decode_mixed(
     keep: Iterable[str] = (),
     layout_col: str = "layout",
     value_col: str = "value",
+    with_problem: bool = True,
 ) -> DataFrame:
     """Decode lines whose layout varies per row (named in ``layout_col``) into the ``columns`` superset.
 
+    With no ``columns`` and ``with_problem=False`` it only validates: each line gets ``malformed``.
+
     The layouts are applied as data: field ``k`` of the row's layout gives slot ``k`` its offsets
     and rule through small CASE lookups, each slot is sliced, trimmed and parsed once, and every
     output column then picks its slot for the row's layout.  The decode is four narrow projections
@@ -239,7 +242,9 @@ def decode_mixed(
     for k in range(slots):
         field_name = _sql_case("_layout", layouts, lambda l_: f.name if (f := _slot_field(l_, k)) else None, quote=True)
         problems.append(f"CASE WHEN _bad{k} THEN {field_name} END")
-    fields += [f"'malformed', coalesce({malformed}, true)", f"'problem', coalesce({', '.join(problems)})"]
+    fields.append(f"'malformed', coalesce({malformed}, true)")
+    if with_problem:
+        fields.append(f"'problem', coalesce({', '.join(problems)})")
     stage4 = [*keep, f"inline(array(named_struct({', '.join(fields)})))"]
     return decided.selectExpr(*stage4)
 

@@ -106,10 +106,23 @@ class Ingest:
                 "first_received_at"]
         return decode_mixed(self.lines, self.layouts, _COLUMNS[self.kind], keep=keep)
 
+    @cached_property
+    def validated(self) -> DataFrame:
+        """Every listed line with only its ``malformed`` verdict (no values are converted)."""
+        return decode_mixed(self.lines, self.layouts, [], keep=["path", "line_no", "value"], with_problem=False)
+
     @cached_property
     def report(self) -> DataFrame:
         """One row per listed path of this kind: path, layout, status, lines, bad_lines."""
-        stats = self.decoded.groupBy("path").agg(
+        return self.report_of(self.validated)
+
+    def report_of(self, checked: DataFrame) -> DataFrame:
+        """The file report computed from ``checked`` lines (path, line_no, value, malformed).
+
+        Jobs that already hold the decoded lines (persisted, for instance) pass them here instead
+        of validating the raw lines again.
+        """
+        stats = checked.groupBy("path").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("malformed")).alias("bad_lines"),
             # Only the first line's length matters; a fixed-width buffer keeps this a hash aggregate.

@@ -28,16 +28,16 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "quarantine_bad_rows")
     for kind in KINDS:
         ingest = Ingest(archive, kind, listings_df=listings)
-        gated = ingest.paths_with_status("malformed", "loaded")
-        lines = ingest.decoded.join(gated, "path", "left_semi")
-        lines = lines.persist()
+        decoded = ingest.decoded.persist()
+        gated = ingest.report_of(decoded).where(F.col("status").isin("malformed", "loaded")).select("path")
+        lines = decoded.join(gated, "path", "left_semi")
         try:
             write_dataset(lines.where(~F.col("malformed")).drop("value", "malformed", "problem"),
                           f"{target}/valid/{kind}", "parquet", partition_by=["layout"])
             write_dataset(lines.where(F.col("malformed")).select("path", "line_no", "layout", "value", "problem"),
                           f"{target}/quarantine", "parquet", mode="append")
         finally:
-            lines.unpersist()
+            decoded.unpersist()
     return read_dataset(spark, f"{target}/quarantine", "parquet").select("path", "line_no", "layout", "value")
 
 

@@ -60,7 +60,7 @@ def publish_temperature(archive: Archive, outputs: TemperatureOutputs, files: in
     ingest = Ingest(archive, "temperature")
     decoded = ingest.decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_dataset(ingest.report, outputs.report, "parquet")
+        write_dataset(ingest.report_of(decoded), outputs.report, "parquet")
         loaded_paths = (
             read_dataset(archive.spark, outputs.report, "parquet")
             .filter(F.col("status") == "loaded")

@@ -100,7 +100,7 @@ def process_listings(archive: Archive, outputs: StreamOutputs, kind: str, batch:
     ingest = Ingest(archive, kind, listings_df=new)
     decoded = ingest.decoded.persist()
     try:
-        _write_batch(ingest.report, outputs.report, batch_id)
+        _write_batch(ingest.report_of(decoded), outputs.report, batch_id)
         loaded_paths = (read_dataset(spark, outputs.report, "parquet")
                         .where((F.col("batch_id") == batch_id) & (F.col("status") == "loaded")).select("path"))
         loaded = decoded.join(loaded_paths, "path", "left_semi")
