@@ -50,7 +50,7 @@ def field_value(text: Column, rule: str) -> tuple[Column, Column]:
 
 
 def text_value(text: Column, fld: Field, kind: str) -> Column:
-    """A field rendered the way the original notebooks stored it (``as_text`` mode).
+    """A field rendered in the legacy text format (``as_text`` mode).
 
     Temperature date parts stay integers; pressure date parts and pass-through readings keep
     their trimmed text; parsed readings become two-decimal text, with 'NaN' kept as written.
@@ -88,7 +88,7 @@ def decode(lines: DataFrame, lay: Layout, keep: Iterable[str] = (), value_col: s
            as_text: bool = False) -> DataFrame:
     """Decode lines of a single layout: ``keep`` columns, the layout's columns, ``malformed``, ``problem``.
 
-    ``as_text`` returns the values as the original notebooks stored them (see ``text_value``)
+    ``as_text`` returns the values in the legacy text format (see ``text_value``)
     instead of typed columns; the malformed flag is the same in both modes.
     """
     values, malformed, problem = layout_expressions(F.col(value_col), lay, as_text)

@@ -96,7 +96,7 @@ def test_mixed_decode_trims_tabs_and_controls_but_not_no_break_space(spark):
     assert rows[nbsp]["malformed"] and rows[nbsp]["problem"] == "morning"
 
 
-# Golden lines rendered the way the original notebooks stored them (values made up for the tests).
+# Golden lines in the legacy text format (values made up for the tests).
 AS_TEXT = [
     ("T1", " 1756   1   1    -8.7 -10.3   -9.0", (1756, 1, 1, "-8.7", "-10.3", "-9.0")),
     ("T1", " 1756   2  29     0.5   3.0    NaN", (1756, 2, 29, "0.5", "3.0", "NaN")),
