@@ -41,3 +41,13 @@ def test_filters_on_decoded_columns_do_not_repeat_the_decode(spark):
     slots = max(len(lay.fields) for lay in TEMPERATURE_LAYOUTS)
     # One integer-or-decimal check per slot in each of the two passes (file report, loaded lines).
     assert plan(df).count("RLIKE") == 2 * slots
+
+
+def test_session_helper_keeps_existing_settings(spark):
+    from almanac.session import build_session, recommended_conf
+
+    assert recommended_conf(64)["spark.sql.shuffle.partitions"] == "64"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    same = build_session()
+    assert same.conf.get("spark.sql.shuffle.partitions") == before
+    assert same.conf.get("spark.sql.adaptive.enabled") == "true"
