@@ -1,8 +1,7 @@
 """Layout-driven decoding of fixed-width lines into typed columns.
 
-Decoding is one projection of built-in column expressions (slice, trim, regex check, exact decimal
-cast, rounding), so it stays inside whole-stage code generation, needs no shuffle and lets Catalyst
-prune whatever the caller does not use.  Every decoded frame carries a ``malformed`` flag and the
+Decoding is a few narrow projections of built-in expressions (slice, trim, regex check, exact
+decimal cast, rounding), so it stays inside whole-stage code generation and needs no shuffle.  Every decoded frame carries a ``malformed`` flag and the
 name of the first offending field in ``problem``; callers decide whether a malformed line loses its
 file, is quarantined, or stops the job.
 """
@@ -103,18 +102,6 @@ def decode(lines: DataFrame, lay: Layout, keep: Iterable[str] = (), value_col: s
 _OPEN_END = 1 << 30
 
 
-def _by_layout(lay_col: Column, layouts: list[Layout], pick) -> Column | None:
-    """CASE over the row's layout returning the literal ``pick(layout)`` (skipped when None)."""
-    expr = None
-    for lay in layouts:
-        value = pick(lay)
-        if value is None:
-            continue
-        cond = lay_col == lay.name
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr
-
-
 def _slot_field(lay: Layout, k: int) -> Field | None:
     return lay.fields[k] if k < len(lay.fields) else None
 
@@ -247,14 +234,3 @@ def decode_mixed(
         fields.append(f"'problem', coalesce({', '.join(problems)})")
     stage4 = [*keep, f"inline(array(named_struct({', '.join(fields)})))"]
     return decided.selectExpr(*stage4)
-
-
-def raw_fields(lines: DataFrame, lay: Layout, keep: Iterable[str] = ("path", "line_no"),
-               trimmed: bool = True, suffix: str = "") -> DataFrame:
-    """One column per field holding its slice text (trimmed or not), without any validation."""
-    value = F.col("value")
-    cols = []
-    for fld in lay.fields:
-        piece = slice_text(value, fld.start, fld.end)
-        cols.append((control_trim(piece) if trimmed else piece).alias(fld.name + suffix))
-    return lines.select(*[F.col(c) for c in keep], *cols)
