@@ -11,6 +11,7 @@ from almanac.llm.exact_dedup import exact_duplicates
 from almanac.llm.html_text import extracted_pages
 from almanac.llm.license_scan import license_notices, notice_table
 from almanac.llm.packing import packed_sequences
+from almanac.llm.secret_scan import secrets
 from almanac.llm.simhash import simhash_groups
 from almanac.llm.token_counts import token_counts
 from almanac.llm.token_ids import default_folder
@@ -71,3 +72,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones."""
     return scored_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document."""
+    return secrets(_table(spark, tables_dir, "documents"))
