@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITIVES = 2000
-UNLABELLED = 8000
+POSITIVES = 1500
+UNLABELLED = 4000
 KEPT_FEATURES = 4096
 MIN_SURPLUS = 3.0
 STEPS = 300
