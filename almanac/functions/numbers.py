@@ -20,9 +20,10 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 # The token archives use for a reading that was not taken.
 MISSING_TOKEN = "NaN"
 
-# Working type for readings: 18 integer digits and 12 decimals, so a product with a factor of
-# scale 6 still fits DECIMAL(38, 18) exactly.
-READING_DECIMAL = "decimal(30,12)"
+# Working type for readings: 20 integer digits and 12 decimals.  Further decimals are cut, not rounded,
+# so that a reading is rounded only once.
+READING_DECIMAL = "decimal(32,12)"
+SPARE_DECIMALS = r"(\.[0-9]{12})[0-9]+$"
 
 # Hectopascals per tenth of an inch of mercury (33.86389 hPa per inch, divided by ten).
 TENTH_INCH_HPA = Decimal("3.386389")
@@ -46,7 +47,7 @@ def is_plain_decimal(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Exact decimal value of plain-decimal text; null for anything else (including 'NaN')."""
-    return F.when(is_plain_decimal(text), text.try_cast(READING_DECIMAL))
+    return F.when(is_plain_decimal(text), F.regexp_replace(text, SPARE_DECIMALS, "$1").try_cast(READING_DECIMAL))
 
 
 def reading_status(text: Column) -> Column:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from almanac.functions.numbers import READING_DECIMAL
+
 TENTH_INCH_FUNCTION = "tenth_inch_to_hpa"
 MMHG_FUNCTION = "mmhg_to_hpa"
 
 _PLAIN = r"'^[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)$'"
 _TRIMMED = "btrim(CAST(reading AS STRING), '" + "".join(chr(c) for c in range(1, 0x21)) + "')"
-_VALUE = f"CAST({_TRIMMED} AS DECIMAL(30,12))"
+_VALUE = f"try_cast({_TRIMMED} AS {READING_DECIMAL})"
 
 
 def register_conversions(spark: SparkSession) -> None:

@@ -150,7 +150,7 @@ def decode_mixed(
     names = ", ".join(f"'{lay_.name}'" for lay_ in layouts)
     trim_chars = _sql_string(TRIM_CHARACTERS)
     plain_int = _sql_string(N.PLAIN_INTEGER)
-    plain_dec = _sql_string(N.PLAIN_DECIMAL)
+    plain_dec, spare = _sql_string(N.PLAIN_DECIMAL), _sql_string(N.SPARE_DECIMALS)
     min_length = _sql_case(lay, layouts, lambda l_: l_.min_length)
 
     # Stage 1: the trimmed text of every slot, sliced at the row's layout offsets.
@@ -175,7 +175,7 @@ def decode_mixed(
         stage2 += [
             f"CASE WHEN {t} RLIKE {plain_int} THEN try_cast({t} AS INT) END AS _i{k}" if INT in rules
             else f"CAST(NULL AS INT) AS _i{k}",
-            f"CASE WHEN {t} RLIKE {plain_dec} THEN try_cast({t} AS {N.READING_DECIMAL}) END AS _n{k}"
+            f"CASE WHEN {t} RLIKE {plain_dec} THEN try_cast(regexp_replace({t}, {spare}, '$1') AS {N.READING_DECIMAL}) END AS _n{k}"
             if rules - {INT} else f"CAST(NULL AS {N.READING_DECIMAL}) AS _n{k}",
             f"coalesce({t} = '{N.MISSING_TOKEN}', false) AS _m{k}",
             f"({t} IS NULL OR {t} = '') AS _e{k}",

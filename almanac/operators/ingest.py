@@ -155,7 +155,13 @@ class Ingest:
 
     def loaded_of(self, lay: Layout) -> DataFrame:
         """Decoded lines of loaded files of one layout, with that layout's columns."""
-        return self.loaded.filter(F.col("layout") == lay.name)
+        only = self.listings.filter(F.col("layout") == lay.name)
+        return Ingest(self.archive, self.kind, self.layouts, only).loaded
+
+    def reported_as_loaded(self, report: str) -> DataFrame:
+        """The listings of the files that the report written to ``report`` says are loaded."""
+        paths = self.archive.spark.read.parquet(report).filter(F.col("status") == "loaded").select("path")
+        return self.kind_listings.join(paths, "path", "left_semi")
 
 
 def ingest_report(archive: Archive) -> DataFrame:

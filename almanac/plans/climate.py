@@ -17,6 +17,7 @@ from almanac.plans.observations import (
     daily_temperature,
     date_parts,
     dated,
+    exact,
     materialized,
     observations,
     station_observations,
@@ -70,15 +71,11 @@ def rolling_30_year_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row's mean against the station's 1961-1990 normal for the same calendar day.
-
-    The normals table has at most one row per registered station and day of the year, a bound that
-    does not grow with the archive, so it is broadcast to the rows.
-    """
+    """Each row's mean against the station's 1961-1990 normal for the same calendar day."""
     obs = materialized(station_observations(open_archive(spark, tables_dir)).where(F.col("row_mean").isNotNull()))
     normals = (obs.where(F.col("year").between(NORMAL_FIRST_YEAR, NORMAL_LAST_YEAR))
                .groupBy("station_id", "month", "day").agg(F.avg("row_mean").alias("normal")))
-    joined = obs.join(F.broadcast(normals), ["station_id", "month", "day"])
+    joined = obs.join(normals, ["station_id", "month", "day"])
     return joined.select("path", "line_no", "station_id", "year", "month", "day", "row_mean", "normal",
                          (F.col("row_mean") - F.col("normal")).alias("anomaly"))
 
@@ -138,8 +135,8 @@ def manual_automated_differences(spark: SparkSession, tables_dir: str) -> DataFr
     per_day = obs.groupBy("station_id", "year", "month", "day").agg(
         F.count_if(manual).cast("bigint").alias("manual_rows"),
         F.count_if(automated).cast("bigint").alias("automated_rows"),
-        F.avg(F.when(manual, F.col("noon"))).alias("manual_noon"),
-        F.avg(F.when(automated, F.col("noon"))).alias("automated_noon"))
+        F.avg(F.when(manual, exact(F.col("noon")))).cast("double").alias("manual_noon"),
+        F.avg(F.when(automated, exact(F.col("noon")))).cast("double").alias("automated_noon"))
     both = per_day.where((F.col("manual_rows") > 0) & (F.col("automated_rows") > 0))
     return both.withColumn("difference", F.col("automated_noon") - F.col("manual_noon"))
 
@@ -176,13 +173,16 @@ def station_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
+_PRESENT = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in ("morning", "noon", "evening"))
+_SUM = " + ".join(f"CAST(coalesce({c}, 0) AS DECIMAL(18, 6))" for c in ("morning", "noon", "evening"))
+_SIXTHS = f"CASE {_PRESENT} WHEN 1 THEN 6 * ({_SUM}) WHEN 2 THEN 3 * ({_SUM}) WHEN 3 THEN 2 * ({_SUM}) END"
 _MEAN = ("(CASE WHEN (morning IS NOT NULL)::INT + (noon IS NOT NULL)::INT + (evening IS NOT NULL)::INT > 0 THEN "
          "(coalesce(morning, 0) + coalesce(noon, 0) + coalesce(evening, 0)) / "
          "((morning IS NOT NULL)::INT + (noon IS NOT NULL)::INT + (evening IS NOT NULL)::INT) END)")
 _OBS = (Q.TEMPERATURE_CTES + ",\nobs AS (SELECT path, line_no, station_id, series, " + ", ".join(Q.T_COLUMNS)
-        + f", {_MEAN} AS row_mean FROM tload WHERE station_id IS NOT NULL),\n"
+        + f", {_MEAN} AS row_mean, {_SIXTHS} AS sixths FROM tload WHERE station_id IS NOT NULL),\n"
         + f"dobs AS (SELECT *, make_date(year, month, day) AS date FROM obs WHERE {Q.VALID_DATE}),\n"
-        + "daily AS (SELECT station_id, date, avg(row_mean) AS daily_mean, max(tmax) AS daily_max FROM dobs GROUP BY station_id, date)")
+        + "daily AS (SELECT station_id, date, CAST(sum(sixths) AS DOUBLE) / (6 * count(sixths)) AS daily_mean, max(tmax) AS daily_max FROM dobs GROUP BY station_id, date)")
 
 ANNUAL_TEMPERATURE_SUMMARY_SQL = Q.with_ctes(_OBS, """SELECT station_id, year, CAST(count(*) AS BIGINT) AS rows,
   avg(row_mean) AS mean_temp, min(tmin) AS min_tmin, max(tmax) AS max_tmax FROM obs GROUP BY station_id, year""")

@@ -74,8 +74,7 @@ def year_partitioned_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_dataset(everything, target, "parquet", partition_by=["year"])
     late = ingest.loaded.where(F.unix_micros("received_at") >= F.lit(LATE_FROM_MICROS)).select(*TEMPERATURE_COLUMNS)
     write_dataset(late, target, "parquet", partition_by=["year"], dynamic_overwrite=True)
-    back = spark.read.option("basePath", target).parquet(target)
-    return back.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in TEMPERATURE_COLUMNS])
+    return read_dataset(spark, target, "parquet", everything.schema).select(*TEMPERATURE_COLUMNS)
 
 
 # --- DuckDB statements of the same results, for tests -------------------------------------------

@@ -13,11 +13,30 @@ from almanac.sources.archive import Archive
 SLOTS = ("morning", "noon", "evening")
 
 
+def exact(reading: Column) -> Column:
+    """A reading as the decimal it was written as, so that sums don't depend on binary fractions."""
+    return reading.try_cast("decimal(28,6)")
+
+
+def _total_and_count(cols: tuple[str, ...]) -> tuple[Column, Column]:
+    total = sum((F.coalesce(exact(F.col(c)), F.lit(0)) for c in cols[1:]), F.coalesce(exact(F.col(cols[0])), F.lit(0)))
+    return total, sum((F.col(c).isNotNull().cast("int") for c in cols[1:]), F.col(cols[0]).isNotNull().cast("int"))
+
+
 def row_mean(*cols: str) -> Column:
     """Mean of the non-null values among ``cols``; null when all are null."""
-    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in cols[1:]), F.coalesce(F.col(cols[0]), F.lit(0.0)))
-    present = sum((F.col(c).isNotNull().cast("int") for c in cols[1:]), F.col(cols[0]).isNotNull().cast("int"))
-    return F.when(present > 0, total / present)
+    total, present = _total_and_count(cols)
+    return F.when(present > 0, total.cast("double") / present)
+
+
+def mean_of_row_means(*cols: str) -> Column:
+    """Aggregate: the mean of ``row_mean`` over rows, exact up to one last division.
+
+    Row means of up to three readings are whole multiples of a sixth; the sixths are what is added up.
+    """
+    total, present = _total_and_count(cols)
+    sixths = F.when(present > 0, total * F.when(present == 1, 6).when(present == 2, 3).otherwise(2))
+    return F.sum(sixths).cast("double") / (6 * F.count(sixths))
 
 
 def observations(archive: Archive) -> DataFrame:
@@ -42,7 +61,7 @@ def daily_temperature(archive: Archive) -> DataFrame:
     """Per station and real date: daily mean (mean of the non-null row means, repeats count) and max tmax."""
     obs = station_observations(archive)
     return obs.groupBy("station_id", "date").agg(
-        F.avg("row_mean").alias("daily_mean"), F.max("tmax").alias("daily_max"),
+        mean_of_row_means(*SLOTS).alias("daily_mean"), F.max("tmax").alias("daily_max"),
         F.count(F.lit(1)).alias("rows"))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -58,25 +57,13 @@ def publish_temperature(archive: Archive, outputs: TemperatureOutputs, files: in
     shuffle).  ``stop_after`` raises ``PublishStopped`` after that many era datasets are written.
     """
     ingest = Ingest(archive, "temperature")
-    decoded = ingest.decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_dataset(ingest.report_of(decoded), outputs.report, "parquet")
-        loaded_paths = (
-            read_dataset(archive.spark, outputs.report, "parquet")
-            .filter(F.col("status") == "loaded")
-            .select("path")
-        )
-        for written, (era, lay) in enumerate(ERAS.items()):
-            if stop_after is not None and written >= stop_after:
-                raise PublishStopped(f"stopped after {written} era datasets")
-            rows = (
-                decoded.filter(F.col("layout") == lay.name)
-                .join(loaded_paths, "path", "left_semi")
-                .select(*lay.columns)
-            )
-            write_dataset(rows, outputs.era(era), AVRO, files=files)
-    finally:
-        decoded.unpersist()
+    write_dataset(ingest.report, outputs.report, "parquet")
+    loaded = ingest.reported_as_loaded(outputs.report)
+    for written, (era, lay) in enumerate(ERAS.items()):
+        if stop_after is not None and written >= stop_after:
+            raise PublishStopped(f"stopped after {written} era datasets")
+        rows = Ingest(archive, "temperature", listings_df=loaded.filter(F.col("layout") == lay.name)).decoded
+        write_dataset(rows.select(*lay.columns), outputs.era(era), AVRO, files=files)
 
 
 def read_eras(spark: SparkSession, outputs: TemperatureOutputs) -> dict[str, DataFrame]:
@@ -151,12 +138,12 @@ def union_eras(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The year of every unified temperature row, repeats kept."""
-    return union_eras(spark, tables_dir).select("year")
+    return unified_rows(open_archive(spark, tables_dir)).select("year")
 
 
 def distinct_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The set of years present in the unified temperature table."""
-    return union_eras(spark, tables_dir).select("year").distinct()
+    return unified_rows(open_archive(spark, tables_dir)).select("year").distinct()
 
 
 def years_descending(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,17 +34,8 @@ class Archive:
         return self.table(MANIFEST)
 
     def _spread(self, df: DataFrame) -> DataFrame:
-        """Spread a scan that yields fewer splits than the session has cores.
-
-        Large archives arrive as many files and row groups and are left alone; a small table stored
-        as one row group would otherwise be decoded by a single task.  Hashing on ``path`` keeps each
-        file in one partition, so the per-file aggregate that follows needs no further shuffle.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            partitions = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            return df.repartition(partitions, "path")
-        return df
+        """Lines dealt out by file, as the join with the listings and the per-file aggregate need them."""
+        return df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "path")
 
     @property
     def temperature_lines(self) -> DataFrame:

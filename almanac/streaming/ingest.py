@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,10 +75,19 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                   partition_by=[*partition_by, "batch_id"], dynamic_overwrite=True)
 
 
-def _processed_before(spark: SparkSession, outputs: StreamOutputs, batch_id: int) -> DataFrame | None:
+def _if_written(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFrame | None:
+    """A dataset, or None if nothing was written there yet; any other read error stops the caller."""
     try:
-        seen = read_dataset(spark, outputs.processed, "parquet")
-    except Exception:
+        return read_dataset(spark, path, fmt, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _processed_before(spark: SparkSession, outputs: StreamOutputs, batch_id: int) -> DataFrame | None:
+    seen = _if_written(spark, outputs.processed, "parquet", "path string, batch_id int")
+    if seen is None:
         return None
     return seen.where(F.col("batch_id") < batch_id).select("path")
 
@@ -135,24 +145,16 @@ def ingested_temperature(spark: SparkSession, outputs: StreamOutputs) -> DataFra
     """Everything the temperature stream has loaded: provenance and the nine unified columns."""
     schema = ("path string, line_no bigint, first_received_at timestamp, "
               + ", ".join(f"{c} {'int' if c in ('year', 'month', 'day') else 'double'}" for c in TEMPERATURE_COLUMNS))
-    empty = spark.createDataFrame([], schema)
-    try:
-        df = read_dataset(spark, outputs.dataset("temperature"), AVRO)
-    except Exception:
-        return empty
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
+    df = _if_written(spark, outputs.dataset("temperature"), AVRO, schema)
+    return spark.createDataFrame([], schema) if df is None else df
 
 
 def ingested_pressure(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     """Everything the pressure stream has loaded, by period and layout."""
     schema = ("path string, line_no bigint, period string, layout string, "
               + ", ".join(f"{c} {'int' if c in ('year', 'month', 'day') else 'double'}" for c in PRESSURE_COLUMNS))
-    try:
-        df = spark.read.option("basePath", outputs.dataset("periods")).parquet(outputs.dataset("periods"))
-    except Exception:
-        return spark.createDataFrame([], schema)
-    empty = spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
+    df = _if_written(spark, outputs.dataset("periods"), "parquet", schema)
+    return spark.createDataFrame([], schema) if df is None else df.select(*spark.createDataFrame([], schema).columns)
 
 
 # --- arrivals per day ----------------------------------------------------------------------------
