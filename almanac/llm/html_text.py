@@ -49,10 +49,12 @@ cookies consent footer gdpr header masthead menu nav navbar navigation newslette
 related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# Names on these describe the page as a whole.
+WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:[\"'][^>]*)?)(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[a-z]+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -103,7 +105,8 @@ def page_blocks(html: str) -> Iterator[Block]:
                 del open_tags[places[-1]:]
         elif name not in VOID_TAGS and not tag[4].endswith("/"):
             # A side element inside a side or article element keeps what holds around it.
-            aside = side or (name in SIDE_TAGS and not (name == "header" and article)) or _named_side(tag[4])
+            aside = side or (name in SIDE_TAGS and not (name == "header" and article)) or (
+                name not in WHOLE_TAGS and _named_side(tag[4]))
             if name not in BLOCK_TAGS and aside != side:
                 yield from block()
                 parts, linked = [], 0
