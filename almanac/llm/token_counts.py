@@ -50,7 +50,8 @@ class SegmentCounter(dict):
         return self._before
 
     def __missing__(self, segment: str) -> int:
-        count = self.merged([segment])[0]
+        # One text by itself: for a list the library would start threads, which costs more than the merges.
+        count = len(self.library.encode("\n" + segment)) - self.before
         if len(self) < self.room:
             self[segment] = count
         return count
