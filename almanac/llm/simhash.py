@@ -7,7 +7,9 @@ Spark deals the trie out.  Two fingerprints within two bits of each other agree
 their four 16-bit blocks, so for each of the six choices of two blocks there is a trie that has these
 blocks on top, where both nodes of a pair must be the same.  Each subtree below is a group of its own;
 tasks walk their subtrees level by level, as arrays.  Groups hold distinct fingerprints, never the
-documents behind them, and a task hands on at most one link for each fingerprint it read.
+documents behind them, and a task hands on at most one link for each fingerprint it read.  Crowded groups
+are dealt out again by the same rule, on blocks of what is left: at two bits their parts hold 65,536
+fingerprints at most, however many documents resemble each other.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 
-_BLOCK = 16
+# Fingerprints that one group may hold before it is split.
+CROWD = 1 << 18
+
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -121,28 +125,31 @@ def trie_links(top: np.ndarray, rest: np.ndarray, depth: int, max_bits: int) ->
     return labels
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a``, ``b`` between the ids of distinct fingerprints (``doc_id``, ``bits``).
+def _dealt(items: DataFrame, depth: int, max_bits: int) -> tuple[DataFrame, int]:
+    """Deals groups of items out to smaller ones; returns these and the depth that is left of ``rest``.
 
-    The links connect all that lie within ``max_bits`` of each other, if not always directly.
+    An item is trie, top, rest, id.  Two that differ in ``max_bits`` of the ``depth`` bits of ``rest`` still
+    agree on the other blocks of four, whichever these are: each choice of them moves to the top of a new trie.
     """
-    shared = 4 - max_bits
-    if shared < 1:
-        raise ValueError("fingerprints can be linked at three differing bits or fewer")
-    blocks = [F.shiftrightunsigned("bits", _BLOCK * k).bitwiseAND(F.lit(0xFFFF)) for k in range(4)]
+    shared, width = 4 - max_bits, depth // 4
+    blocks = [F.shiftrightunsigned("rest", width * k).bitwiseAND(F.lit((1 << width) - 1)) for k in range(4)]
 
-    def packed(chosen: tuple[int, ...]) -> F.Column:
-        value = F.lit(0).cast("bigint")
+    def packed(value: F.Column, chosen: tuple[int, ...]) -> F.Column:
         for k in chosen:
-            value = F.shiftleft(value, _BLOCK).bitwiseOR(blocks[k])
+            value = F.shiftleft(value, width).bitwiseOR(blocks[k])
         return value
 
+    choices = list(combinations(range(4), shared))
     tries = [
-        F.struct(F.lit(n).cast("bigint").alias("trie"), packed(top).alias("top"),
-                 packed(tuple(k for k in range(4) if k not in top)).alias("rest"))
-        for n, top in enumerate(combinations(range(4), shared))
+        F.struct((F.col("trie") * len(choices) + n).alias("trie"), packed(F.col("top"), top).alias("top"),
+                 packed(F.lit(0).cast("bigint"), tuple(k for k in range(4) if k not in top)).alias("rest"), "id")
+        for n, top in enumerate(choices)
     ]
-    depth = _BLOCK * (4 - shared)
+    return items.select(F.explode(F.array(*tries)).alias("t")).select("t.*"), depth - shared * width
+
+
+def _walked(items: DataFrame, depth: int, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` between the items of each group, found by tasks that hold whole groups."""
 
     def walk(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in rows if batch.num_rows]
@@ -156,12 +163,25 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         linked = first != np.arange(len(first))
         yield pa.record_batch([pa.array(ids[order][linked]), pa.array(ids[order][first[linked]])], ["a", "b"])
 
-    return (
-        prints.select(F.explode(F.array(*tries)).alias("t"), F.col("doc_id").alias("id"))
-        .select("t.trie", "t.top", "t.rest", "id")
-        .repartition("trie", "top")
-        .mapInArrow(walk, "a bigint, b bigint")
-    )
+    return items.select("trie", "top", "rest", "id").repartition("trie", "top").mapInArrow(walk, "a bigint, b bigint")
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> DataFrame:
+    """Links ``a``, ``b`` between the ids of distinct fingerprints (``doc_id``, ``bits``).
+
+    The links connect all that lie within ``max_bits`` of each other, if not always directly.  Groups of
+    more than ``crowd`` fingerprints are dealt out once more before tasks take them, which loses no link.
+    """
+    if max_bits > 3:
+        raise ValueError("fingerprints can be linked at three differing bits or fewer")
+    zero = F.lit(0).cast("bigint")
+    groups, depth = _dealt(prints.select(zero.alias("trie"), zero.alias("top"), F.col("bits").alias("rest"),
+                                         F.col("doc_id").alias("id")), 64, max_bits)
+    group = ["trie", "top"]
+    crowded = written(groups.groupBy(group).count().filter(F.col("count") > crowd).select(group), "crowded")
+    finer, finer_depth = _dealt(groups.join(crowded, group, "left_semi"), depth, max_bits)
+    return _walked(groups.join(crowded, group, "left_anti"), depth, max_bits).unionByName(
+        _walked(finer, finer_depth, max_bits))
 
 
 def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -174,7 +194,7 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id are fingerprinted each on their own.
     """
     prints = written(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
+    distinct = written(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
     roots = connected_components(near_links(distinct.filter("doc_id IS NOT NULL"), max_bits))
     classes = (distinct.join(roots, F.col("doc_id") == F.col("node"), "left")
                .select("bits", F.coalesce("root", "doc_id").alias("component_id")))

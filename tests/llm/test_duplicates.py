@@ -57,8 +57,18 @@ def test_near_links_connect_exactly_the_close_fingerprints(spark):
     values = _near_values(random.Random(2), 8, 40)
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     prints = spark.createDataFrame(list(enumerate(signed)), "doc_id bigint, bits bigint")
-    roots = {r.node: r.root for r in connected_components(near_links(prints)).collect()}
-    assert [roots.get(n, n) for n in range(len(values))] == _groups(values, 2)
+    for crowd in (1 << 18, 3):  # the second splits most groups once more
+        roots = {r.node: r.root for r in connected_components(near_links(prints, crowd=crowd)).collect()}
+        assert [roots.get(n, n) for n in range(len(values))] == _groups(values, 2)
+
+
+def test_crowded_groups_at_other_distances(spark):
+    values = _near_values(random.Random(3), 2, 40)
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    prints = spark.createDataFrame(list(enumerate(signed)), "doc_id bigint, bits bigint")
+    for bits in (1, 3):
+        roots = {r.node: r.root for r in connected_components(near_links(prints, bits, crowd=1)).collect()}
+        assert [roots.get(n, n) for n in range(len(values))] == _groups(values, bits)
 
 
 def test_components_of_a_long_chain(spark):
