@@ -69,9 +69,9 @@ def round_away_from_zero(value: Column, scale: int = 2) -> Column:
     return F.when(value >= 0, F.ceil(value, F.lit(scale))).otherwise(F.floor(value, F.lit(scale)))
 
 
-def tenth_inch_to_hpa(value: Column) -> Column:
+def tenth_inch_to_hpa(value: Column, hpa_per_inch: Decimal | None = None) -> Column:
     """Tenths of an inch of mercury to hPa, exact product rounded half-up to two decimals."""
-    return round_half_up(value * F.lit(TENTH_INCH_HPA))
+    return round_half_up(value * F.lit(TENTH_INCH_HPA if hpa_per_inch is None else hpa_per_inch.scaleb(-1)))
 
 
 def mmhg_to_hpa(value: Column) -> Column:

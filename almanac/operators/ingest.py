@@ -76,6 +76,8 @@ class Ingest:
     kind: str
     layouts: tuple[Layout, ...] | None = None
     listings_df: DataFrame | None = None
+    # The least and greatest path to read, where the caller knows them: the scan skips row groups beyond them.
+    path_range: tuple[str | None, str | None] | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -97,7 +99,10 @@ class Ingest:
     @cached_property
     def lines(self) -> DataFrame:
         """path, line_no, value plus the listing's layout, station_id, series, received_at."""
-        return listed_lines(self.listings, self.archive.lines(self.kind), self.kind)
+        lines = self.archive.lines(self.kind)
+        if self.path_range is not None:
+            lines = lines.filter(F.col("path").between(*map(F.lit, self.path_range)))
+        return listed_lines(self.listings, lines, self.kind)
 
     @cached_property
     def decoded(self) -> DataFrame:

@@ -29,6 +29,7 @@ NORMAL_FIRST_YEAR = 1961
 NORMAL_LAST_YEAR = 1990
 COLD_SPELL_MIN_DAYS = 5
 CALIBRATION_MIN_DAYS = 10
+CELL_DEGREES = 5
 
 
 def annual_temperature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +172,37 @@ def station_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("station_id", *date_parts(), F.col("daily_mean").alias("temp_mean"), "pressure_hpa")
 
 
+def regional_anomalies(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per year and month, the temperature anomaly of the region: stations, cells, anomaly.
+
+    ``daily`` has station_id, date and daily_mean.  A station's months are compared with its own mean for
+    that calendar month in 1961-1990, averaged over cells of five by five degrees, so that dense networks
+    don't outweigh sparse ones, and cells are weighted by their area.  A station on an edge belongs to the
+    cell north or east of it.
+    """
+    monthly = (daily.where(F.col("daily_mean").isNotNull())
+               .groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month"))
+               .agg(F.avg("daily_mean").alias("monthly_mean")))
+    in_normal = F.col("year").between(NORMAL_FIRST_YEAR, NORMAL_LAST_YEAR)
+    # One row per station and year: the window holds as many rows as the archive has years.
+    normal = F.avg(F.when(in_normal, F.col("monthly_mean"))).over(Window.partitionBy("station_id", "month"))
+    row = F.least(F.floor(F.col("latitude") / CELL_DEGREES), F.lit(90 // CELL_DEGREES - 1))
+    column = F.pmod(F.floor(F.col("longitude") / CELL_DEGREES), F.lit(360 // CELL_DEGREES))
+    cells = (monthly.withColumn("anomaly", F.col("monthly_mean") - normal).where(F.col("anomaly").isNotNull())
+             .join(stations.select("station_id", row.alias("row"), column.alias("column")), "station_id")
+             .groupBy("year", "month", "row", "column").agg(F.count("*").alias("stations"), F.avg("anomaly").alias("anomaly")))
+    weight = F.cos(F.radians((F.col("row") + 0.5) * CELL_DEGREES))
+    return cells.groupBy("year", "month").agg(
+        F.sum("stations").alias("stations"), F.count("*").alias("cells"),
+        (F.sum(F.col("anomaly") * weight) / F.sum(weight)).alias("anomaly"))
+
+
+def regional_temperature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One monthly temperature anomaly series for the whole region."""
+    archive = open_archive(spark, tables_dir)
+    return regional_anomalies(daily_temperature(archive), archive.stations)
+
+
 # --- DuckDB statements of the same results, for tests -------------------------------------------
 
 _PRESENT = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in ("morning", "noon", "evening"))
@@ -235,3 +267,11 @@ STATION_DAILY_WEATHER_SQL = Q.with_ctes(_OBS + ",\n" + ",\n".join([Q.P_DECODED,
   SELECT d.station_id, CAST(year(d.date) AS INTEGER) AS year, CAST(month(d.date) AS INTEGER) AS month,
     CAST(day(d.date) AS INTEGER) AS day, d.daily_mean AS temp_mean, p.pressure_hpa
   FROM daily d JOIN pdaily p USING (station_id, date) WHERE d.daily_mean IS NOT NULL AND p.pressure_hpa IS NOT NULL""")
+REGIONAL_TEMPERATURE_INDEX_SQL = Q.with_ctes(_OBS, """, monthly AS (
+    SELECT station_id, year(date) AS year, month(date) AS month, avg(daily_mean) AS m FROM daily WHERE daily_mean IS NOT NULL GROUP BY ALL),
+  normals AS (SELECT station_id, month, avg(m) AS normal FROM monthly WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL),
+  cells AS (SELECT year, month, floor(latitude / 5) AS r, floor(longitude / 5) AS c, count(*) AS stations, avg(m - normal) AS anomaly
+    FROM monthly JOIN normals USING (station_id, month) JOIN stations USING (station_id) GROUP BY ALL)
+  SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(sum(stations) AS BIGINT) AS stations,
+    CAST(count(*) AS BIGINT) AS cells, sum(anomaly * cos(radians(5 * r + 2.5))) / sum(cos(radians(5 * r + 2.5))) AS anomaly
+  FROM cells GROUP BY year, month""")

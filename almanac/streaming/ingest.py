@@ -6,7 +6,8 @@ files, oldest first).  Each micro-batch, in ``foreachBatch``:
 1. reduces the batch to one listing per path, its earliest (``first_listings``);
 2. drops paths already seen by an earlier batch (anti join with the ``processed`` table), so a
    path is judged by its first listing only, whatever later listings say;
-3. validates and decodes the new files exactly like the batch publish jobs;
+3. validates and decodes the new files exactly like the batch publish jobs, reading only the part of
+   the line tables between the batch's least and greatest path;
 4. appends the loaded rows to the era (or period) datasets and the report, then records the paths
    as processed.
 
@@ -107,13 +108,12 @@ def process_listings(archive: Archive, outputs: StreamOutputs, kind: str, batch:
         first_seen = first_seen.join(seen, "path", "left_anti")
     first_seen = first_seen.persist()
     new = first_seen.where(layout_kind(F.col("layout")) == kind)
-    ingest = Ingest(archive, kind, listings_df=new)
-    decoded = ingest.decoded.persist()
     try:
-        _write_batch(ingest.report_of(decoded), outputs.report, batch_id)
-        loaded_paths = (read_dataset(spark, outputs.report, "parquet")
+        path_range = tuple(new.agg(F.min("path"), F.max("path")).first())
+        _write_batch(Ingest(archive, kind, listings_df=new, path_range=path_range).report, outputs.report, batch_id)
+        loaded_paths = (read_dataset(spark, outputs.report, "parquet", "path string, status string, batch_id int")
                         .where((F.col("batch_id") == batch_id) & (F.col("status") == "loaded")).select("path"))
-        loaded = decoded.join(loaded_paths, "path", "left_semi")
+        loaded = Ingest(archive, kind, listings_df=new.join(loaded_paths, "path", "left_semi"), path_range=path_range).decoded
         if kind == "temperature":
             era = F.when(F.col("layout") == "T1", TEMPERATURE_LAYOUTS[0].era) \
                 .when(F.col("layout") == "T2", TEMPERATURE_LAYOUTS[1].era).otherwise(TEMPERATURE_LAYOUTS[2].era)
@@ -124,7 +124,6 @@ def process_listings(archive: Archive, outputs: StreamOutputs, kind: str, batch:
             _write_batch(rows, outputs.dataset("periods"), batch_id, "parquet", partition_by=("period",))
         _write_batch(first_seen.select("path"), outputs.processed, batch_id)
     finally:
-        decoded.unpersist()
         first_seen.unpersist()
 
 

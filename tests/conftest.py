@@ -82,7 +82,7 @@ def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("stations", "file_manifest", "temperature_lines", "pressure_lines"):
+    for name in ("stations", "file_manifest", "temperature_lines", "pressure_lines", "pressure_corrections"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     result = con.execute(sql).fetchall()
     return sorted((tuple(_norm(v) for v in row) for row in result), key=_sort_key)
