@@ -145,7 +145,8 @@ def ingested_temperature(spark: SparkSession, outputs: StreamOutputs) -> DataFra
     schema = ("path string, line_no bigint, first_received_at timestamp, "
               + ", ".join(f"{c} {'int' if c in ('year', 'month', 'day') else 'double'}" for c in TEMPERATURE_COLUMNS))
     df = _if_written(spark, outputs.dataset("temperature"), AVRO, schema)
-    return spark.createDataFrame([], schema) if df is None else df
+    # Without the columns that only name the folders.
+    return spark.createDataFrame([], schema) if df is None else df.select(*spark.createDataFrame([], schema).columns)
 
 
 def ingested_pressure(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime
 
+from almanac.operators.ingest import Ingest
+from almanac.operators.layouts import TEMPERATURE_COLUMNS
 from almanac.sources.archive import open_archive
 from almanac.sources.storage import fresh_dir
 from almanac.streaming.ingest import StreamOutputs, ingested_temperature, process_listings
@@ -31,6 +33,15 @@ def test_replay_and_relisting(spark):
                              ("s/c_1859_1859.txt", "T2", STATION, "manual", t2)])
     process_listings(archive, outputs, "temperature", second, 1)
     rows = ingested_temperature(spark, outputs)
+    assert rows.columns == ["path", "line_no", "first_received_at", *TEMPERATURE_COLUMNS]
     assert sorted((r["path"], r["line_no"]) for r in rows.collect()) == [
         ("s/a_1859_1859.txt", 1), ("s/a_1859_1859.txt", 2),
         ("s/c_1859_1859.txt", 1), ("s/c_1859_1859.txt", 2), ("s/c_1859_1859.txt", 3)]
+
+
+def test_a_batch_reads_only_its_range_of_paths(spark):
+    archive = open_archive(spark, write_archive(spark, {f"s/{c}_1859_1859.txt": ("T2", [T2]) for c in "abc"}))
+    ingest = Ingest(archive, "temperature", path_range=("s/b", "s/bz"))
+    assert [r["path"] for r in ingest.lines.collect()] == ["s/b_1859_1859.txt"]
+    plan = ingest.lines._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(path,s/b)" in plan and "LessThanOrEqual(path,s/bz)" in plan
