@@ -42,21 +42,30 @@ SIDE_TAGS = frozenset("""
 aside button dialog footer form head header iframe menu nav noscript object option select svg template textarea title
 """.split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words of a class, id or role that say the same of any element.
+# Classes, ids and roles that say the same of any element, alone or joined to one another ("cookie-notice").
 SIDE_NAMES = frozenset("""
 ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie
 cookies consent footer gdpr header masthead menu nav navbar navigation newsletter notice notices pagination popup promo
-related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget
+related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets
 """.split())
+# Of these, names of what others wrote: articles inside aren't the page's own if that one came before.
+OTHERS_NAMES = frozenset(("comment", "comments", "related", "replies", "reply"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Names on these describe the page as a whole.
 WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
+HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# How far an element being boilerplate reaches: not at all, up to an article inside it, or over all it holds.
+_NONE, _OUTSIDE_ARTICLES, _ALL = range(3)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:[\"'][^>]*)?)(?:>|\Z)", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_NAME_PARTS = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# A side name may say where on the page it stands and what shape it has; any other word changes its meaning.
+_SIDE_NAME = re.compile(
+    r"(?:(?:bottom|global|main|site|top)-)?((?:{0})(?:-(?:{0}))*)"
+    r"(?:-(?:area|articles|bar|block|body|box|buttons?|container|form|inner|items?|links?|list|posts|section|slot|wrap|wrapper))?"
+    .format("|".join(sorted(SIDE_NAMES))))
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -67,21 +76,33 @@ class Block(NamedTuple):
     article: bool
 
 
-def _named_side(attributes: str) -> bool:
-    return any(not SIDE_NAMES.isdisjoint(_NAME_PARTS.findall("".join(value).lower())) for value in _NAMES.findall(attributes))
+def _named_side(tag: str, attributes: str, in_article: bool, after_article: bool) -> int:
+    """How far the names of an element make what it holds boilerplate."""
+    reach = _NONE
+    for kind, *value in _NAMES.findall(attributes):
+        # The id of a heading is made from its words.
+        if kind.lower() == "id" and tag in HEADING_TAGS:
+            continue
+        for name in "".join(value).lower().replace("_", "-").split():
+            found = _SIDE_NAME.fullmatch(name)
+            # The header of an article has its title, and so has a heading.
+            if found and not (found[1] == "header" and (in_article or tag in HEADING_TAGS)):
+                others = after_article and not OTHERS_NAMES.isdisjoint(found[1].split("-"))
+                reach = max(reach, _ALL if others else _OUTSIDE_ARTICLES)
+    return reach
 
 
 def page_blocks(html: str) -> Iterator[Block]:
     """The blocks of a page in order, white space made even, without empty ones."""
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked, at, in_link = 0, 0, False
-    side = article = False
+    side, article, after_article = _NONE, False, False
 
     def block() -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield Block(text, linked, side, article)
+            yield Block(text, linked, side > _NONE, article)
 
     for tag in _MARKUP.finditer(html):
         text = html[at:tag.start()]
@@ -104,14 +125,19 @@ def page_blocks(html: str) -> Iterator[Block]:
                     parts, linked = [], 0
                 del open_tags[places[-1]:]
         elif name not in VOID_TAGS and not tag[4].endswith("/"):
-            # A side element inside a side or article element keeps what holds around it.
-            aside = side or (name in SIDE_TAGS and not (name == "header" and article)) or (
-                name not in WHOLE_TAGS and _named_side(tag[4]))
+            # An element keeps what holds around it, but names around an article tell nothing of its text.
+            if name in SIDE_TAGS and not (name == "header" and article):
+                aside = _ALL
+            elif name in ARTICLE_TAGS:
+                aside = side if side == _ALL else _NONE
+            else:
+                aside = max(side, _NONE if name in WHOLE_TAGS else _named_side(name, tag[4], article, after_article))
+            after_article = after_article or name == "article"
             if name not in BLOCK_TAGS and aside != side:
                 yield from block()
                 parts, linked = [], 0
             open_tags.append((name, aside, article or name in ARTICLE_TAGS))
-        _, side, article = open_tags[-1] if open_tags else ("", False, False)
+        _, side, article = open_tags[-1] if open_tags else ("", _NONE, False)
     parts.append(html[at:])
     yield from block()
 

@@ -44,6 +44,20 @@ def test_article_text():
     assert main_text(PAGE) == "The title & more\nFirst bold, line.\nShort."
 
 
+def test_names_around_and_inside_articles():
+    assert main_text('<div class="site no-sidebar"><article><p>Text.</p></article></div>') == "Text."
+    assert main_text('<div class="site sidebar" id="search"><article><p>Text.</p></article></div>') == "Text."
+    assert main_text('<article><header class="entry-header"><h1>Title</h1></header><p>Text.</p></article>') == "Title\nText."
+    assert main_text('<article><h2 id="related-work">Related work</h2><h2 id="search">Search</h2><p>Text.</p></article>') == (
+        "Related work\nSearch\nText.")
+
+
+def test_articles_that_others_wrote():
+    page = ('<main><article><p>Text.</p></article><div class="comments-area"><article class="comment-body"><p>I like it.</p></article></div>'
+            '<div class="related-posts"><article><p>Another one.</p></article></div></main>')
+    assert main_text(page) == "Text."
+
+
 def test_blocks_without_article_markup():
     long = "This is a block of the running text that has many of the words which are in all of the texts."
     page = (f"<div><a href=x>One</a></div><div><a href=y>Two</a></div><p>{long}</p><p>Short one.</p><p>{long}</p>"
