@@ -37,9 +37,12 @@ address article aside blockquote body br caption center dd details dialog div dl
 footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary
 table tbody td tfoot th thead title tr ul
 """.split())
-# Elements whose text is never the article's.
+# Block elements that a paragraph can hold or that stand around one; all others end it.
+_LEAVE_PARAGRAPHS = frozenset("body br caption head html legend option select tbody td tfoot th thead title tr".split())
+# Elements whose text is never the article's.  The head isn't one: text straight in it is the start of a body
+# whose tags, like the head's end tag, were left out.
 SIDE_TAGS = frozenset("""
-aside button dialog footer form head header iframe menu nav noscript object option select svg template textarea title
+aside button dialog footer form header iframe menu nav noscript object option select svg template textarea title
 """.split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Classes, ids and roles that say the same of any element, alone or joined to one another ("cookie-notice").
@@ -52,7 +55,17 @@ related replies reply search share sharing sidebar social sponsor sponsored subs
 OTHERS_NAMES = frozenset(("comment", "comments", "related", "replies", "reply"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Names on these describe the page as a whole.
-WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
+WHOLE_TAGS = ARTICLE_TAGS | {"html", "head", "body"}
+# End tags may be left out.  A start tag ends the open elements of the first set, but none around the second's.
+_ENDS = {name: (frozenset(ended.split()), frozenset(around.split())) for names, ended, around in (
+    ("body", "head", ""),
+    ("li", "li", "ul ol menu"),
+    ("dt dd", "dt dd", "dl"),
+    ("td th", "td th caption", "table"),
+    ("tr", "tr caption", "table"),
+    ("tbody thead tfoot", "tbody thead tfoot tr caption", "table"),
+    ("option", "option", "select"),
+) for name in names.split()}
 HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # How far an element being boilerplate reaches: not at all, up to an article inside it, or over all it holds.
 _NONE, _OUTSIDE_ARTICLES, _ALL = range(3)
@@ -92,6 +105,25 @@ def _named_side(tag: str, attributes: str, in_article: bool, after_article: bool
     return reach
 
 
+def _still_open(tag: str, open_tags: list[tuple[str, int, bool]]) -> int:
+    """How many of the open elements, from the outermost, stay open when one called ``tag`` starts."""
+    left = len(open_tags)
+    if tag in _ENDS:
+        ended, around = _ENDS[tag]
+        for n in range(left - 1, -1, -1):
+            if open_tags[n][0] in around:
+                break
+            if open_tags[n][0] in ended:
+                left = n
+    if tag in BLOCK_TAGS and tag not in _LEAVE_PARAGRAPHS:
+        for n in range(left - 1, -1, -1):
+            if open_tags[n][0] == "p":
+                return n
+            if open_tags[n][0] in BLOCK_TAGS or open_tags[n][0] in SIDE_TAGS:
+                break
+    return left
+
+
 def page_blocks(html: str) -> Iterator[Block]:
     """The blocks of a page in order, white space made even, without empty ones."""
     open_tags: list[tuple[str, int, bool]] = []
@@ -115,6 +147,9 @@ def page_blocks(html: str) -> Iterator[Block]:
         if name in BLOCK_TAGS:
             yield from block()
             parts, linked = [], 0
+        if not tag[2] and name in BLOCK_TAGS:
+            del open_tags[_still_open(name, open_tags):]
+            _, side, article = open_tags[-1] if open_tags else ("", _NONE, False)
         if name == "a":
             in_link = not tag[2]
         elif tag[2]:

@@ -58,6 +58,16 @@ def test_articles_that_others_wrote():
     assert main_text(page) == "Text."
 
 
+def test_end_tags_left_out():
+    assert main_text("<html><head><title>No</title><body><article><p>Text.</p></article></body></html>") == "Text."
+    assert main_text("<head><meta charset=utf-8><title>No</title><article><p>Text.") == "Text."
+    assert main_text('<article><p class="ad">Buy!<p>One.<p>Two.<div>Three.</div></article>') == "One.\nTwo.\nThree."
+    assert main_text('<article><ul><li class="ad">Buy!<ul><li>Now!</ul>Or not!<li>One.</ul></article>') == "One."
+    assert main_text('<article><dl><dt class="ad">Buy!<dd>One.<dt>Two.</dl></article>') == "One.\nTwo."
+    assert main_text('<article><table><tr class="ad"><td>Buy!<table><tr><td>Now!</table><tr><td class="ad">Buy!<td>One.<th>Two.</table></article>') == (
+        "One.\nTwo.")
+
+
 def test_blocks_without_article_markup():
     long = "This is a block of the running text that has many of the words which are in all of the texts."
     page = (f"<div><a href=x>One</a></div><div><a href=y>Two</a></div><p>{long}</p><p>Short one.</p><p>{long}</p>"
