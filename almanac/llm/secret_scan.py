@@ -27,7 +27,7 @@ MIN_VALUE = 6
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"(AKIA[A-Z0-9]{16,})"
 _HEX = r"(?<![0-9a-f])([0-9a-f]{24,})"
-_LONG = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_-]{20,})"
+_LONG = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})"
 
 # Alphabets by what a string's characters allow, the smallest first.
 _ALPHABETS = (
