@@ -2,9 +2,10 @@
 
 Three shapes always count: values assigned to a telling name, cloud access keys and long hex strings.
 Beyond them, every long run of letters and digits is put to the test.  Its encoding is inferred from its
-characters.  If it is a key, each character is a uniform draw from that alphabet, and three tests look for
-departures: a chi-squared test of the characters' counts, a runs test of upper and lower halves, and the
-correlation of neighbours.  The smallest of the three chances, times three, is the string's.
+characters.  If it is a key, each character is a uniform draw from that alphabet, and six tests look for
+departures: a chi-squared test of the characters' counts, a runs test of upper and lower halves, the
+correlation of neighbours, and whether digits, capitals or small letters are too few, as in words and names.
+The smallest of the six chances, times six, is the string's.
 
 A corpus holds so many strings that some real keys look orderly by chance.  Strings are therefore rejected
 under false-discovery control: of those taken for ordinary text, at most ``FALSE_SHARE`` are expected to be
@@ -27,7 +28,7 @@ MIN_VALUE = 6
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"(AKIA[A-Z0-9]{16,})"
 _HEX = r"(?<![0-9a-f])([0-9a-f]{24,})"
-_LONG = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})"
+_LONG = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})"
 
 # Alphabets by what a string's characters allow, the smallest first.
 _ALPHABETS = (
@@ -70,6 +71,15 @@ def _upper_tail(z: str) -> str:
     return f"2 / (1 + exp(0.07056 * pow(abs({z}), 3) + 1.5976 * abs({z})))"
 
 
+def _too_few(kind: str) -> str:
+    """SQL of a bound on the chance that a random string has so few characters of a kind."""
+    held, all_of_kind = (f"length(regexp_replace({text}, '[^{kind}]', ''))" for text in ("s.t.value", "s.letters"))
+    # Chernoff's bound, exact where there are none; the logarithm of zero is null.
+    return (f"transform(array(named_struct('x', {held}, 'p', {all_of_kind} / length(s.letters))), c -> "
+            "IF(c.x >= s.n * c.p, 1D, exp(-coalesce(c.x * ln(c.x / (s.n * c.p)), 0D) "
+            "- (s.n - c.x) * ln((s.n - c.x) / (s.n * (1 - c.p))))))[0]")
+
+
 def chance_if_random(strings: str) -> Column:
     """For an array of spans, the same spans with ``chance``: how likely a random string is as orderly.
 
@@ -78,12 +88,13 @@ def chance_if_random(strings: str) -> Column:
     alphabet = "CASE " + " ".join(f"WHEN t.value RLIKE '{p}' THEN '{a}'" for p, a in _ALPHABETS[:-1]) + f" ELSE '{_ALPHABETS[-1][1]}' END"
     coded = f"transform({strings}, t -> named_struct('t', t, 'n', length(t.value), 'letters', {alphabet}))"
     coded = (f"transform({coded}, s -> named_struct('t', s.t, 'n', s.n, 'k', length(s.letters), "
+             f"'few', least({', '.join(map(_too_few, ('0-9', 'A-Z', 'a-z')))}), "
              "'v', transform(sequence(1, s.n), i -> instr(s.letters, substr(s.t.value, i, 1)) - 1)))")
     total = "aggregate({0}, CAST(0 AS double), (a, x) -> a + x)"
     pairs = "zip_with(slice(s.v, 1, s.n - 1), slice(s.v, 2, s.n - 1), (x, y) -> CAST({0} AS double))"
     high = "2 * {0} >= s.k"
     sums = (
-        f"transform({coded}, s -> named_struct('t', s.t, 'n', s.n, 'k', s.k, "
+        f"transform({coded}, s -> named_struct('t', s.t, 'n', s.n, 'k', s.k, 'few', s.few, "
         f"'same', {total.format('transform(sequence(0, s.k - 1), c -> CAST(pow(size(filter(s.v, x -> x = c)), 2) AS double))')}, "
         f"'high', size(filter(s.v, x -> {high.format('x')})), "
         f"'turns', {total.format(pairs.format('IF((' + high.format('x') + ') <> (' + high.format('y') + '), 1, 0)'))}, "
@@ -96,9 +107,9 @@ def chance_if_random(strings: str) -> Column:
     middle, spread = "(s.sum / s.n)", "(s.squares - s.sum * s.sum / s.n)"
     serial = (f"coalesce((s.products - {middle} * (2 * s.sum - s.first - s.last) + (s.n - 1) * {middle} * {middle}) "
               f"/ nullif({spread}, 0) * sqrt(s.n) + 1 / sqrt(s.n), 9)")
-    least = f"least({', '.join(_upper_tail(z) for z in (uniform, runs, serial))})"
+    least = f"least({', '.join(_upper_tail(z) for z in (uniform, runs, serial))}, s.few)"
     return F.expr(f"transform({sums}, s -> named_struct('start', s.t.start, 'end', s.t.end, "
-                  f"'length_class', CAST(floor(log2(s.n)) AS int), 'chance', least(3 * {least}, 1D)))")
+                  f"'length_class', CAST(floor(log2(s.n)) AS int), 'chance', least(6 * {least}, 1D)))")
 
 
 def rejection_limits(chances: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, float]:
@@ -129,7 +140,7 @@ def secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", false_s
         scanned = _spans(scanned, kind, pattern, group, least)
     base = F.array_sort(F.concat("__kind0", "__kind1", "__kind2"))
     strings = scanned.select("doc_id", base.alias("base"), F.col("__kind3").alias("long")).withColumn("long", F.expr(
-        "filter(long, t -> t.value RLIKE '[0-9]' AND t.value RLIKE '[A-Za-z]' "
+        "filter(long, t -> t.value RLIKE '[A-Za-z]' "
         "AND NOT exists(base, b -> b.start < t.end AND t.start < b.end))"))
     found = written(strings.select(
         "doc_id", F.expr("transform(base, b -> named_struct('start', b.start, 'kind', b.kind, 'end', b.end))").alias("base"),
