@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from almanac.llm.shingles import MIN_CONTAINMENT, verified, with_shingles
 from almanac.llm.tables import written
 
-# Short notices by which texts state a public license, with the license's SPDX name.
+# Notices, standard headers and telling passages of public licenses, with the license's SPDX name.  Passages are
+# cut so that those of another version or a sister license share less than 80% of their shingles.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    # Opens the licenses of two and of three clauses alike; the passages below tell them apart.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
@@ -34,6 +36,49 @@ NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("GPL-2.0", "the terms of the GNU General Public License as published by the Free Software Foundation; either "
+                "version 2 of the License"),
+    ("GPL-2.0", "the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "the terms of the GNU General Public License as published by the Free Software Foundation, either "
+                "version 3 of the License"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works. The "
+                "licenses for most software"),
+    ("AGPL-3.0", "the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    ("AGPL-3.0", "specifically designed to ensure cooperation with the community in the case of network server "
+                 "software"),
+    ("LGPL-2.1", "the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License"),
+    ("LGPL-2.1", "This is the first released version of the Lesser GPL. It also counts as the successor of the GNU "
+                 "Library Public License"),
+    ("LGPL-3.0", "the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of "
+                 "version 3 of the GNU General Public License"),
+    ("Apache-2.0", '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined '
+                   'by Sections 1 through 9 of this document'),
+    ("BSD-2-Clause", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT "
+                     "HOLDERS"),
+    ("BSD-2-Clause", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE AUTHOR"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior "
+                     "written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("MPL-2.0", "means each individual or legal entity that creates, contributes to the creation of, or owns Covered "
+                "Software"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", 'the person associating CC0 with a Work (the "Affirmer"), to the extent that he or she is an owner of '
+                'Copyright and Related Rights in the Work'),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "The origin of this software must not be misrepresented; you must not claim that you wrote the original "
+             "software"),
 )
 
 
