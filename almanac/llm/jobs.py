@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almanac.llm.decontaminate import contained_items
 from almanac.llm.exact_dedup import exact_duplicates
 from almanac.llm.html_text import extracted_pages
+from almanac.llm.lexical_search import ranked_documents
 from almanac.llm.license_scan import license_notices, notice_table
 from almanac.llm.packing import packed_sequences
 from almanac.llm.secret_scan import secrets
@@ -77,3 +78,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document."""
     return secrets(_table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share the most telling terms with each benchmark item."""
+    return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
