@@ -11,6 +11,7 @@ from almanac.llm.exact_dedup import exact_duplicates
 from almanac.llm.html_text import extracted_pages
 from almanac.llm.lexical_search import ranked_documents
 from almanac.llm.license_scan import license_notices, notice_table
+from almanac.llm.minhash import near_duplicates
 from almanac.llm.packing import packed_sequences
 from almanac.llm.secret_scan import secrets
 from almanac.llm.simhash import simhash_groups
@@ -83,3 +84,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that share the most telling terms with each benchmark item."""
     return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by the share of two-word shingles in common."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
