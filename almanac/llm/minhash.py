@@ -88,28 +88,21 @@ def _may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
 
 
 def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per row of ``docs``: doc_id, its number of shingles, these, a digest of them, registers and band keys."""
-    factors = _BAND_FACTORS.reshape(BANDS, BAND_REGISTERS)
+    """Per row of ``docs``: doc_id, text, its number of shingles, a digest of them, and their registers."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                sets = [shingle_set(value.as_py(), shingle_words) for value in part.column(1)]
-                registers = [sketch(s) for s in sets]
-                keys = [(r.reshape(BANDS, BAND_REGISTERS) * factors).sum(axis=1, dtype=np.uint64) for r in registers]
-                sizes = np.array(list(map(len, sets)), np.int64)
-                ends = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-                yield pa.record_batch([
-                    part.column(0), pa.array(sizes), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64))),
-                    pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([r.tobytes() for r in registers], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(np.concatenate(keys).view(np.int64))),
-                ], ["doc_id", "n_shingles", "shingles", "digest", "registers", "bands"])
+            sizes, digests, registers = [], [], []
+            for value in batch.column(1):
+                shingles = shingle_set(value.as_py(), shingle_words)
+                sizes.append(len(shingles))
+                digests.append(xxhash.xxh128_digest(shingles.tobytes()))
+                registers.append(sketch(shingles).tobytes())
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                                   pa.array(registers, pa.binary())], ["doc_id", "text", "n_shingles", "digest", "registers"])
 
     named = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return named.mapInArrow(batches, "doc_id bigint, n_shingles bigint, shingles array<bigint>, digest binary, "
-                                     "registers binary, bands array<bigint>")
+    return named.mapInArrow(batches, "doc_id bigint, text string, n_shingles bigint, digest binary, registers binary")
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -117,6 +110,34 @@ def _rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, _REGISTERS)
 
 
+def _banded(sets: DataFrame) -> DataFrame:
+    """``node``, ``bucket``: a row for each band of every set."""
+    factors = _BAND_FACTORS.reshape(BANDS, BAND_REGISTERS)
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            bands = _rows(batch.column(1)).reshape(-1, BANDS, BAND_REGISTERS)
+            buckets = (bands * factors).sum(axis=2, dtype=np.uint64).view(np.int64)
+            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(buckets.ravel())], ["node", "bucket"])
+
+    return sets.select("node", "registers").mapInArrow(batches, "node bigint, bucket bigint")
+
+
+def _full_sets(sets: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and all its ``shingles``."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                full = [shingle_set(value.as_py(), shingle_words) for value in part.column(1)]
+                ends = pa.array(np.cumsum([0, *map(len, full)]), pa.int32())
+                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(full).view(np.int64)))],
+                                      ["node", "shingles"])
+
+    return sets.select("node", "text").mapInArrow(batches, "node bigint, shingles array<bigint>")
+
+
 def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of each set and the first one of its bucket that may be similar enough."""
 
@@ -168,24 +189,33 @@ def _other_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .sortWithinPartitions("bucket").mapInArrow(walk, "a bigint, b bigint").distinct())
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose full sets are similar enough.  Only the texts of these pairs are cut up again."""
+    pairs = written(pairs, "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    full = written(_full_sets(sets.join(needed, "node", "left_semi"), shingle_words), "full-sets")
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        pairs = pairs.join(full.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = pairs.select("a", "b", (F.size("set_a") + F.size("set_b")).cast("bigint").alias("both"),
                           F.size(F.array_intersect("set_a", "set_b")).cast("bigint").alias("shared"))
     return shared.filter(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
 
 
-def similar_sets(sets: DataFrame, percent: int = MIN_PERCENT, crowd: int = CROWD) -> DataFrame:
+def similar_sets(sets: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, crowd: int = CROWD) -> DataFrame:
     """``node``, ``root`` for every set that is connected to one with a smaller node.
 
-    ``sets`` has node, n_shingles, shingles, registers and bands, and holds each set once.
+    ``sets`` has node, text, n_shingles and registers, and holds each set once.
     """
-    spread = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").count().filter("count > 1").select("bucket")
-    buckets = written(spread.join(shared, "bucket", "left_semi"), "buckets")
-    links = written(_confirmed(_first_pairs(buckets, sets, percent), sets, percent), "similar")
+
+    def shared(spread: DataFrame) -> DataFrame:
+        several = spread.groupBy("bucket").count().filter("count > 1").select("bucket")
+        return written(spread.join(several, "bucket", "left_semi"), "buckets")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return written(_confirmed(pairs, sets, shingle_words, percent), "similar")
+
+    buckets = shared(_banded(sets))
+    links = confirmed(_first_pairs(buckets, sets, percent))
     while True:
         roots = connected_components(links)
         placed = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
@@ -193,16 +223,13 @@ def similar_sets(sets: DataFrame, percent: int = MIN_PERCENT, crowd: int = CROWD
                                              F.count("*").alias("members")).filter("least <> most")
         mixed = written(mixed.select("bucket", (F.col("members") > crowd).alias("crowded")), "mixed-buckets")
         calm, crowded = (mixed.filter(which).select("bucket") for which in ("NOT crowded", "crowded"))
-        found = _confirmed(_other_pairs(placed.join(calm, "bucket", "left_semi"), sets, percent), sets, percent)
+        links = links.unionByName(confirmed(_other_pairs(placed.join(calm, "bucket", "left_semi"), sets, percent)))
         if crowded.isEmpty():
-            return connected_components(links.unionByName(found))
+            return connected_components(links)
         # Members of a crowded bucket that are similar enough share further bands as well.
-        finer = (buckets.join(crowded, "bucket", "left_semi").join(sets.select("node", F.explode("bands").alias("band")), "node")
-                 .filter("bucket <> band").select("node", F.xxhash64("bucket", "band").alias("bucket")))
-        shared = finer.groupBy("bucket").count().filter("count > 1").select("bucket")
-        buckets = written(finer.join(shared, "bucket", "left_semi"), "buckets")
-        more = _confirmed(_first_pairs(buckets, sets, percent), sets, percent)
-        links = written(links.unionByName(found).unionByName(more), "similar")
+        finer = buckets.join(crowded, "bucket", "left_semi").join(_banded(sets).withColumnRenamed("bucket", "band"), "node")
+        buckets = shared(finer.filter("bucket <> band").select("node", F.xxhash64("bucket", "band").alias("bucket")))
+        links = links.unionByName(confirmed(_first_pairs(buckets, sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -217,7 +244,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     distinct = written(rows.filter("n_shingles > 0").groupBy("digest")
                        .agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "distinct-sets")
     sets = rows.withColumnRenamed("row", "node").join(distinct.select("node"), "node", "left_semi")
-    roots = written(similar_sets(sets, percent, crowd), "roots")
+    roots = written(similar_sets(sets, shingle_words, percent, crowd), "roots")
     placed = distinct.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = placed.join(least, "root").select("digest", "component_id")
