@@ -61,9 +61,10 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """The registers of a set: leading zeros of each hash function's least value, and the bits after them."""
     least = np.full(_REGISTERS, np.iinfo(np.uint64).max)
-    for part in np.array_split(shingles, len(shingles) // 4096 + 1):
-        if len(part):
-            least = np.minimum(least, (part[:, None] * _FACTORS + _SHIFTS).min(axis=0))
+    for at in range(0, len(shingles), 128):
+        values = shingles[at:at + 128, None] * _FACTORS
+        values += _SHIFTS
+        np.minimum(least, values.min(axis=0), out=least)
     # A double keeps 53 bits of a number as an exponent and the bits that follow its first one.
     bits = (least >> np.uint64(11)).astype(np.float64).view(np.int64) >> (52 - MANTISSA_BITS)
     zeros = np.minimum(1075 - (bits >> MANTISSA_BITS), 63)
