@@ -8,13 +8,14 @@ alike miss each other in all bands with a chance below 10^-8.
 Inside a bucket, every set is first compared with a single one, so a bucket brings as many pairs as sets.  A pair's
 similarity is estimated from its registers, corrected for those that agree by chance, and pairs that may be similar
 enough are confirmed on the full sets.  Most buckets then hold only sets that are already connected.  In the others,
-sets of different components are compared with each other.  Crowded buckets are dealt out to finer ones first,
-where sets must agree in a further band, so that no task holds a large one.
+sets of different components are compared with each other, and only links that connect two of them leave the task.
+Crowded buckets are dealt out to finer ones first, where sets must agree in a further band, so that no task holds a
+large one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -88,22 +89,22 @@ def _may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return sizes & (estimated_similarity(a, b, size_a, size_b) >= sought - margin)
 
 
-def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per row of ``docs``: doc_id, text, its number of shingles, a digest of them, and their registers."""
+def sketches(named: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id`` and ``node`` of each row, its number of shingles, a digest of them, and their registers."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             sizes, digests, registers = [], [], []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 shingles = shingle_set(value.as_py(), shingle_words)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh128_digest(shingles.tobytes()))
                 registers.append(sketch(shingles).tobytes())
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.array(registers, pa.binary())], ["doc_id", "text", "n_shingles", "digest", "registers"])
+                                   pa.array(registers, pa.binary())], ["doc_id", "node", "n_shingles", "digest", "registers"])
 
-    named = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return named.mapInArrow(batches, "doc_id bigint, text string, n_shingles bigint, digest binary, registers binary")
+    return named.select("doc_id", "node", "text").mapInArrow(
+        batches, "doc_id bigint, node bigint, n_shingles bigint, digest binary, registers binary")
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -111,20 +112,24 @@ def _rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, _REGISTERS)
 
 
+def _buckets(registers: np.ndarray) -> np.ndarray:
+    """The bucket of every band (in columns) for the registers of some sets (in rows)."""
+    bands = registers.reshape(-1, BANDS, BAND_REGISTERS) * _BAND_FACTORS.reshape(BANDS, BAND_REGISTERS)
+    return bands.sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
 def _banded(sets: DataFrame) -> DataFrame:
     """``node``, ``bucket``: a row for each band of every set."""
-    factors = _BAND_FACTORS.reshape(BANDS, BAND_REGISTERS)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            bands = _rows(batch.column(1)).reshape(-1, BANDS, BAND_REGISTERS)
-            buckets = (bands * factors).sum(axis=2, dtype=np.uint64).view(np.int64)
-            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(buckets.ravel())], ["node", "bucket"])
+            buckets = _buckets(_rows(batch.column(1))).ravel()
+            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(buckets)], ["node", "bucket"])
 
     return sets.select("node", "registers").mapInArrow(batches, "node bigint, bucket bigint")
 
 
-def _full_sets(sets: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """``node`` and all its ``shingles``."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +141,7 @@ def _full_sets(sets: DataFrame, shingle_words: int) -> DataFrame:
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(full).view(np.int64)))],
                                       ["node", "shingles"])
 
-    return sets.select("node", "text").mapInArrow(batches, "node bigint, shingles array<bigint>")
+    return texts.select("node", "text").mapInArrow(batches, "node bigint, shingles array<bigint>")
 
 
 def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,45 +161,98 @@ def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.select("a", "b", "registers_a", "size_a", "registers_b", "size_b").mapInArrow(batches, "a bigint, b bigint")
 
 
-def _other_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` in a bucket that belong to different components and may be similar enough."""
+def _by_bucket(rows: DataFrame, work: Callable[[int, pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Applies ``work`` to all rows of each bucket, one bucket at a time; ``bucket`` is the first column."""
 
-    def pairs(held: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, root, size = (held.column(n).to_numpy() for n in (1, 2, 3))
-        registers = _rows(held.column(4))
-        roots, members = np.unique(root, return_counts=True)
-        # The largest component comes last, as its members needn't meet each other.
-        order = np.argsort(root == roots[members.argmax()], kind="stable")
-        node, root, size, registers = node[order], root[order], size[order], registers[order]
-        for n in range(len(node) - members.max()):
-            rest = n + 1 + np.flatnonzero(root[n + 1:] != root[n])
-            near = rest[_may_link(registers[n], registers[rest], size[n], size[rest], percent)]
-            if len(near):
-                yield pa.record_batch([pa.array(np.repeat(node[n], len(near))), pa.array(node[near])], ["a", "b"])
-
-    def walk(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in rows:
+        current = None
+        for batch in batches:
             bucket = batch.column(0).to_numpy()
             cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
             for start, end in zip(cuts[:-1], cuts[1:]):
-                if held and held[-1].column(0)[0].as_py() != bucket[start]:
-                    yield from pairs(pa.Table.from_batches(held))
+                if held and current != bucket[start]:
+                    yield from work(current, pa.Table.from_batches(held))
                     held = []
+                current = int(bucket[start])
                 held.append(batch.slice(start, end - start))
         if held:
-            yield from pairs(pa.Table.from_batches(held))
+            yield from work(current, pa.Table.from_batches(held))
 
-    known = buckets.join(sets.select("node", "n_shingles", "registers"), "node")
-    return (known.select("bucket", "node", "root", "n_shingles", "registers").repartition("bucket")
-            .sortWithinPartitions("bucket").mapInArrow(walk, "a bigint, b bigint").distinct())
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(walk, schema)
+
+
+def _pairs_across(bucket: int, root: np.ndarray, size: np.ndarray, registers: np.ndarray,
+                  percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For members of a bucket, those of other components that may be similar enough; each pair comes up once.
+
+    A pair with several bands in common is left to the first of its buckets.
+    """
+    buckets = _buckets(registers)
+    dealt_again = not (buckets[0] == bucket).any()
+    roots, members = np.unique(root, return_counts=True)
+    # The members of the largest component needn't meet each other, so they come last.
+    order = np.argsort(root == roots[members.argmax()], kind="stable")
+    for n in range(len(root) - members.max()):
+        rest = order[n + 1:]
+        one, rest = order[n], rest[root[rest] != root[order[n]]]
+        rest = rest[_may_link(registers[one], registers[rest], size[one], size[rest], percent)]
+        if len(rest) and not dealt_again:
+            rest = rest[buckets[one, (buckets[rest] == buckets[one]).argmax(axis=1)] == bucket]
+        if len(rest):
+            yield one, rest
+
+
+def _other_links(placed: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between different components, confirmed on full sets where the buckets are.
+
+    ``placed`` has bucket, node and root, its component.  A bucket brings fewer links than it has members, however many
+    pairs are compared.
+    """
 
+    def suspects(bucket: int, held: pa.Table) -> Iterator[pa.RecordBatch]:
+        root, size = (held.column(n).to_numpy() for n in (2, 3))
+        found = np.zeros(len(root), bool)
+        for one, rest in _pairs_across(bucket, root, size, _rows(held.column(4)), percent):
+            found[one] = found[rest] = True
+        yield from held.filter(pa.array(found)).to_batches()
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    def links(bucket: int, held: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, root, size = (held.column(n).to_numpy() for n in (1, 2, 3))
+        full: dict[int, np.ndarray] = {}
+        component, found = root.copy(), []
+
+        def shingles(n: int) -> np.ndarray:
+            if n not in full:
+                full[n] = shingle_set(held.column(5)[n].as_py(), shingle_words)
+            return full[n]
+
+        for one, rest in _pairs_across(bucket, root, size, _rows(held.column(4)), percent):
+            for other in rest:
+                if component[one] != component[other]:
+                    shared = len(np.intersect1d(shingles(one), shingles(other), assume_unique=True))
+                    if 100 * shared >= percent * (size[one] + size[other] - shared):
+                        found.append((node[one], node[other]))
+                        component[component == component[other]] = component[one]
+        if found:
+            yield pa.record_batch(list(map(pa.array, zip(*found))), ["a", "b"])
+
+    columns = ["bucket", "node", "root", "n_shingles", "registers"]
+    known = placed.join(sets.select("node", "n_shingles", "registers"), "node").select(columns)
+    suspected = written(_by_bucket(known, suspects, "bucket bigint, node bigint, root bigint, n_shingles bigint, registers binary"), "suspects")
+    with_texts = suspected.join(_texts_of(texts, suspected.select("node")), "node").select(*columns, "text")
+    return _by_bucket(with_texts, links, "a bigint, b bigint")
+
+
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` for the ``nodes`` given, each once."""
+    return texts.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"])
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough.  Only the texts of these pairs are cut up again."""
     pairs = written(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    full = written(_full_sets(sets.join(needed, "node", "left_semi"), shingle_words), "full-sets")
+    full = written(_full_sets(_texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node"))), shingle_words), "full-sets")
     for side in "ab":
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = pairs.select("a", "b", (F.size("set_a") + F.size("set_b")).cast("bigint").alias("both"),
@@ -202,21 +260,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: i
     return shared.filter(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
 
 
-def similar_sets(sets: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, crowd: int = CROWD) -> DataFrame:
+def similar_sets(sets: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
+                 crowd: int = CROWD) -> DataFrame:
     """``node``, ``root`` for every set that is connected to one with a smaller node.
 
-    ``sets`` has node, text, n_shingles and registers, and holds each set once.
+    ``sets`` has node, n_shingles and registers, and holds each set once; ``texts`` has node and text.
     """
 
     def shared(spread: DataFrame) -> DataFrame:
         several = spread.groupBy("bucket").count().filter("count > 1").select("bucket")
         return written(spread.join(several, "bucket", "left_semi"), "buckets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return written(_confirmed(pairs, sets, shingle_words, percent), "similar")
+    def first_links() -> DataFrame:
+        return written(_confirmed(_first_pairs(buckets, sets, percent), texts, shingle_words, percent), "similar")
 
     buckets = shared(_banded(sets))
-    links = confirmed(_first_pairs(buckets, sets, percent))
+    links = first_links()
     while True:
         roots = connected_components(links)
         placed = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
@@ -224,13 +283,14 @@ def similar_sets(sets: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
                                              F.count("*").alias("members")).filter("least <> most")
         mixed = written(mixed.select("bucket", (F.col("members") > crowd).alias("crowded")), "mixed-buckets")
         calm, crowded = (mixed.filter(which).select("bucket") for which in ("NOT crowded", "crowded"))
-        links = links.unionByName(confirmed(_other_pairs(placed.join(calm, "bucket", "left_semi"), sets, percent)))
+        others = _other_links(placed.join(calm, "bucket", "left_semi"), sets, texts, shingle_words, percent)
+        links = links.unionByName(written(others, "similar"))
         if crowded.isEmpty():
             return connected_components(links)
         # Members of a crowded bucket that are similar enough share further bands as well.
         finer = buckets.join(crowded, "bucket", "left_semi").join(_banded(sets).withColumnRenamed("bucket", "band"), "node")
         buckets = shared(finer.filter("bucket <> band").select("node", F.xxhash64("bucket", "band").alias("bucket")))
-        links = links.unionByName(confirmed(_first_pairs(buckets, sets, percent)))
+        links = links.unionByName(first_links())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -241,12 +301,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the smallest id that can be reached.  Texts without words, null ones included, link to nothing.  Rows without an
     id have the component of their likes, or null.  Rows that repeat an id are compared each on their own.
     """
-    rows = written(sketches(docs, doc_id, text, shingle_words).withColumn("row", F.monotonically_increasing_id()), "sketches")
-    distinct = written(rows.filter("n_shingles > 0").groupBy("digest")
-                       .agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "distinct-sets")
-    sets = rows.withColumnRenamed("row", "node").join(distinct.select("node"), "node", "left_semi")
-    roots = written(similar_sets(sets, shingle_words, percent, crowd), "roots")
-    placed = distinct.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
+    named = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    # A row is known by its content, so that its text can be found again without being carried along.
+    named = named.withColumn("node", F.xxhash64("doc_id", "text"))
+    rows = written(sketches(named, shingle_words), "sketches")
+    sets = written(rows.filter("n_shingles > 0").groupBy("digest")
+                   .agg(F.min(F.struct("node", "n_shingles", "registers")).alias("one"), F.min("doc_id").alias("first_id"))
+                   .select("digest", "first_id", "one.*"), "distinct-sets")
+    roots = written(similar_sets(sets, named.select("node", "text"), shingle_words, percent, crowd), "roots")
+    placed = sets.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = placed.join(least, "root").select("digest", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
