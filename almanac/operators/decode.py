@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import numbers as N
 from almanac.functions.text import TRIM_CHARACTERS, control_trim, slice_text
-from almanac.operators.layouts import INCH, INT, MMHG, NUMBER, TEXT, Field, Layout
+from almanac.operators.layouts import DATE_COLUMNS, INCH, INT, MMHG, NOTE, NUMBER, TEXT, Field, Layout
 
 SHORT_LINE = "short_line"
 
@@ -100,6 +100,8 @@ def decode(lines: DataFrame, lay: Layout, keep: Iterable[str] = (), value_col: s
 
 
 _OPEN_END = 1 << 30
+# Narrower fields have no room for more decimals than the working type keeps.
+_SPARE_WIDTH = 14
 
 
 def _slot_field(lay: Layout, k: int) -> Field | None:
@@ -131,9 +133,13 @@ def decode_mixed(
     layout_col: str = "layout",
     value_col: str = "value",
     with_problem: bool = True,
+    as_text: bool = False,
 ) -> DataFrame:
     """Decode lines whose layout varies per row (named in ``layout_col``) into the ``columns`` superset.
 
+    ``as_text`` returns every value as text: passed-through fields as written, whatever they hold, so that they never
+    make a line malformed; integers in plain digits; other readings with two decimals, or 'NaN'.
+
     With no ``columns`` and ``with_problem=False`` it only validates: each line gets ``malformed``.
 
     The layouts are applied as data: field ``k`` of the row's layout gives slot ``k`` its offsets
@@ -172,14 +178,18 @@ def decode_mixed(
         t = f"_t{k}"
         rules = {f.rule for l_ in layouts if (f := _slot_field(l_, k))}
         slot_rules.append(rules)
+        wide = any(f.end is None or f.end - f.start >= _SPARE_WIDTH for l_ in layouts if (f := _slot_field(l_, k)))
+        digits = f"regexp_replace({t}, {spare}, '$1')" if wide else t
         stage2 += [
             f"CASE WHEN {t} RLIKE {plain_int} THEN try_cast({t} AS INT) END AS _i{k}" if INT in rules
             else f"CAST(NULL AS INT) AS _i{k}",
-            f"CASE WHEN {t} RLIKE {plain_dec} THEN try_cast(regexp_replace({t}, {spare}, '$1') AS {N.READING_DECIMAL}) END AS _n{k}"
-            if rules - {INT} else f"CAST(NULL AS {N.READING_DECIMAL}) AS _n{k}",
+            f"CASE WHEN {t} RLIKE {plain_dec} THEN try_cast({digits} AS {N.READING_DECIMAL}) END AS _n{k}"
+            if rules - {INT, NOTE} else f"CAST(NULL AS {N.READING_DECIMAL}) AS _n{k}",
             f"coalesce({t} = '{N.MISSING_TOKEN}', false) AS _m{k}",
             f"({t} IS NULL OR {t} = '') AS _e{k}",
         ]
+        if as_text or NOTE in rules:
+            stage2.append(t)
     parsed = staged.selectExpr(*stage2)
 
     # Stage 3: per-slot verdict and converted value under the row's rule.
@@ -188,18 +198,18 @@ def decode_mixed(
         rules = slot_rules[k]
         rule = _sql_case("_layout", layouts, lambda l_: f.rule if (f := _slot_field(l_, k)) else None, quote=True)
         i, n, m, e = f"_i{k}", f"_n{k}", f"_m{k}", f"_e{k}"
-        checks = {INT: f"{i} IS NULL", TEXT: f"({n} IS NULL AND NOT {m} AND NOT {e})", NUMBER: f"({n} IS NULL AND NOT {m})"}
-        kinds = {TEXT if r == TEXT else INT if r == INT else NUMBER for r in rules}
-        if len(kinds) == 1:
-            bad = checks[next(iter(kinds))]
+        number_check = f"({n} IS NULL AND NOT {m})"
+        checks = {INT: f"{i} IS NULL", NOTE: "false", NUMBER: number_check, INCH: number_check, MMHG: number_check,
+                  TEXT: "false" if as_text else f"({n} IS NULL AND NOT {m} AND NOT {e})"}
+        if len({checks[r] for r in rules}) == 1:
+            bad = checks[next(iter(rules))]
         else:
-            bad = "CASE " + " ".join(
-                f"WHEN {rule} = '{r}' THEN {checks[TEXT if r == TEXT else INT if r == INT else NUMBER]}"
-                for r in sorted(rules)) + " END"
+            bad = "CASE " + " ".join(f"WHEN {rule} = '{r}' THEN {checks[r]}" for r in sorted(rules)) + " END"
         absent = [l_.name for l_ in layouts if _slot_field(l_, k) is None]
         if absent:
             bad = f"CASE WHEN _layout IN ({', '.join(repr(a) for a in absent)}) THEN false ELSE {bad} END"
-        if rules - {INT}:
+        reading = "CAST(NULL AS DECIMAL(38,2))"
+        if rules - {INT, NOTE}:
             reading = f"round({n}, 2)"
             if INCH in rules:
                 reading = f"CASE WHEN {rule} = '{INCH}' THEN round({n} * {N.TENTH_INCH_HPA}BD, 2) ELSE {reading} END"
@@ -207,10 +217,14 @@ def decode_mixed(
                 product = f"{n} * {N.MMHG_HPA}BD"
                 away = f"CASE WHEN {product} >= 0 THEN ceil({product}, 2) ELSE floor({product}, 2) END"
                 reading = f"CASE WHEN {rule} = '{MMHG}' THEN {away} ELSE {reading} END"
-            dbl = f"CAST({reading} AS DOUBLE)"
-        else:
-            dbl = "CAST(NULL AS DOUBLE)"
-        stage3 += [f"{i} AS _int{k}", f"{dbl} AS _dbl{k}", f"coalesce({bad}, false) AS _bad{k}"]
+        stage3 += [f"{i} AS _int{k}", f"CAST({reading} AS DOUBLE) AS _dbl{k}", f"coalesce({bad}, false) AS _bad{k}"]
+        if as_text:
+            texts = {INT: f"CAST({i} AS STRING)", TEXT: f"coalesce(_t{k}, '')", NOTE: f"_t{k}"}
+            number_text = f"IF({m}, '{N.MISSING_TOKEN}', CAST(CAST({reading} AS DECIMAL(38,2)) AS STRING))"
+            stage3.append("CASE " + " ".join(f"WHEN {rule} = '{r}' THEN {texts.get(r, number_text)}" for r in sorted(rules))
+                          + f" END AS _text{k}")
+        elif NOTE in rules:
+            stage3.append(f"nullif(_t{k}, '') AS _text{k}")
     decided = parsed.selectExpr(*stage3)
 
     # Stage 4: named columns, the malformed flag and the first problem.  They are emitted through a
@@ -219,11 +233,17 @@ def decode_mixed(
     # whole slot parsing inside the join with the listings.
     fields = []
     for name in columns:
-        date_part = name in ("year", "month", "day")
-        branches = [f"WHEN '{l_.name}' THEN {'_int' if date_part else '_dbl'}{k}"
-                    for l_ in layouts for k, f in enumerate(l_.fields) if f.name == name]
+        places = [(l_.name, k, f.rule) for l_ in layouts for k, f in enumerate(l_.fields) if f.name == name]
+        rules = {rule for _, _, rule in places}
+        if as_text or NOTE in rules:
+            part, kind = "_text", "STRING"
+        elif INT in rules or (not rules and name in DATE_COLUMNS):
+            part, kind = "_int", "INT"
+        else:
+            part, kind = "_dbl", "DOUBLE"
+        branches = [f"WHEN '{code}' THEN {part}{k}" for code, k, _ in places]
         expr = f"CASE _layout {' '.join(branches)} END" if branches else "NULL"
-        fields.append(f"'{name}', CAST({expr} AS {'INT' if date_part else 'DOUBLE'})")
+        fields.append(f"'{name}', CAST({expr} AS {kind})")
     malformed = " OR ".join(["NOT _known", "_short", *[f"_bad{k}" for k in range(slots)]])
     problems = ["CASE WHEN NOT _known THEN 'unknown_layout' END", f"CASE WHEN _short THEN '{SHORT_LINE}' END"]
     for k in range(slots):

@@ -24,19 +24,18 @@ from pyspark.sql import functions as F
 
 from almanac.operators.decode import decode_mixed
 from almanac.operators.layouts import (
-    PRESSURE_COLUMNS,
     PRESSURE_LAYOUTS,
-    TEMPERATURE_COLUMNS,
     TEMPERATURE_LAYOUTS,
     Layout,
+    merged_columns,
 )
 from almanac.operators.listings import latest_listings, layout_kind
 from almanac.sources.archive import Archive
+from almanac.sources.storage import fresh_dir
 
 STATUSES = ("empty_or_missing", "wrong_width", "malformed", "loaded")
 KINDS = ("temperature", "pressure")
 _LAYOUTS = {"temperature": TEMPERATURE_LAYOUTS, "pressure": PRESSURE_LAYOUTS}
-_COLUMNS = {"temperature": TEMPERATURE_COLUMNS, "pressure": PRESSURE_COLUMNS}
 
 
 def gate_passes(layout_col, first_length, layouts) -> F.Column:
@@ -78,6 +77,8 @@ class Ingest:
     listings_df: DataFrame | None = None
     # The least and greatest path to read, where the caller knows them: the scan skips row groups beyond them.
     path_range: tuple[str | None, str | None] | None = None
+    # Values as text instead of typed columns, under the laxer rules of ``decode_mixed``.
+    as_text: bool = False
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -98,23 +99,23 @@ class Ingest:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """path, line_no, value plus the listing's layout, station_id, series, received_at."""
+        """path, line_no, value, its width, plus the listing's layout, station_id, series, received_at."""
         lines = self.archive.lines(self.kind)
         if self.path_range is not None:
             lines = lines.filter(F.col("path").between(*map(F.lit, self.path_range)))
-        return listed_lines(self.listings, lines, self.kind)
+        return listed_lines(self.listings, lines.withColumn("width", F.length("value")), self.kind)
 
     @cached_property
     def decoded(self) -> DataFrame:
         """Every listed line decoded under its file's layout, with ``malformed`` and ``problem``."""
-        keep = ["path", "line_no", "value", "layout", "station_id", "series", "received_at",
+        keep = ["path", "line_no", "value", "width", "layout", "station_id", "series", "received_at",
                 "first_received_at"]
-        return decode_mixed(self.lines, self.layouts, _COLUMNS[self.kind], keep=keep)
+        return decode_mixed(self.lines, self.layouts, merged_columns(self.layouts), keep=keep, as_text=self.as_text)
 
     @cached_property
     def validated(self) -> DataFrame:
         """Every listed line with only its ``malformed`` verdict (no values are converted)."""
-        return decode_mixed(self.lines, self.layouts, [], keep=["path", "line_no", "value"], with_problem=False)
+        return decode_mixed(self.lines, self.layouts, [], keep=["path", "line_no", "width"], with_problem=False, as_text=self.as_text)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -122,16 +123,15 @@ class Ingest:
         return self.report_of(self.validated)
 
     def report_of(self, checked: DataFrame) -> DataFrame:
-        """The file report computed from ``checked`` lines (path, line_no, value, malformed).
+        """The file report computed from ``checked`` lines (path, line_no, width, malformed).
 
-        Jobs that already hold the decoded lines (persisted, for instance) pass them here instead
-        of validating the raw lines again.
+        Jobs that have written the decoded lines pass them here instead of validating the raw lines again.
         """
         stats = checked.groupBy("path").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("malformed")).alias("bad_lines"),
             # Only the first line's length matters; a fixed-width buffer keeps this a hash aggregate.
-            F.min_by(F.length("value"), "line_no").alias("first_length"),
+            F.min_by("width", "line_no").alias("first_length"),
         )
         joined = self.kind_listings.select("path", "layout").join(stats, "path", "left")
         lines = F.coalesce(F.col("lines"), F.lit(0))
@@ -163,10 +163,20 @@ class Ingest:
         only = self.listings.filter(F.col("layout") == lay.name)
         return Ingest(self.archive, self.kind, self.layouts, only).loaded
 
-    def reported_as_loaded(self, report: str) -> DataFrame:
-        """The listings of the files that the report written to ``report`` says are loaded."""
-        paths = self.archive.spark.read.parquet(report).filter(F.col("status") == "loaded").select("path")
-        return self.kind_listings.join(paths, "path", "left_semi")
+    def settled(self, report: str) -> DataFrame:
+        """Writes the file report to ``report`` and returns the decoded lines of loaded files.
+
+        For jobs that publish: every line is read and decoded once and written, by layout, to the session's shared
+        folder.  The report and all datasets come from there, and so does the repeated work of a lost executor.
+        """
+        spark = self.archive.spark
+        columns = ["path", "line_no", "width", "layout", *merged_columns(self.layouts), "malformed"]
+        target = fresh_dir(spark, f"decoded-{self.kind}")
+        self.decoded.select(*columns).write.partitionBy("layout").parquet(target)
+        decoded = spark.read.schema(self.decoded.select(*columns).schema).parquet(target)
+        self.report_of(decoded).write.mode("overwrite").parquet(report)
+        loaded = spark.read.parquet(report).filter(F.col("status") == "loaded").select("path")
+        return decoded.join(loaded, "path", "left_semi")
 
 
 def ingest_report(archive: Archive) -> DataFrame:

@@ -7,6 +7,7 @@ first-line width gate a file must pass.  One decoder serves every layout.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
 # Field rules.
@@ -15,6 +16,7 @@ NUMBER = "number"  # reading: 'NaN' is null, blank or junk makes the line malfor
 TEXT = "text"  # reading passed through: blank or 'NaN' is null, junk makes the line malformed
 INCH = "inch"  # NUMBER in tenths of an inch of mercury, converted to hPa (half-up)
 MMHG = "mmhg"  # NUMBER in mmHg, converted to hPa (away from zero)
+NOTE = "note"  # free text: never malformed, blank is null
 
 READING_RULES = (NUMBER, TEXT, INCH, MMHG)
 
@@ -169,6 +171,16 @@ PRESSURE_COLUMNS = ["year", "month", "day",
 DATE_COLUMNS = ["year", "month", "day"]
 
 
+def merged_columns(layouts: Iterable[Layout]) -> list[str]:
+    """The field names of all ``layouts`` in first-seen order."""
+    return list(dict.fromkeys(name for lay in layouts for name in lay.columns))
+
+
+def with_remark(lay: Layout, name: str = "remark") -> Layout:
+    """``lay`` with a last field for whatever follows its readings."""
+    return replace(lay, fields=(*lay.fields, Field(name, lay.fields[-1].end, None, NOTE)))
+
+
 def layout(name: str) -> Layout:
     return LAYOUTS[name]
 

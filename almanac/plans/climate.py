@@ -211,11 +211,12 @@ _SIXTHS = f"CASE {_PRESENT} WHEN 1 THEN 6 * ({_SUM}) WHEN 2 THEN 3 * ({_SUM}) WH
 _MEAN = ("(CASE WHEN (morning IS NOT NULL)::INT + (noon IS NOT NULL)::INT + (evening IS NOT NULL)::INT > 0 THEN "
          "(coalesce(morning, 0) + coalesce(noon, 0) + coalesce(evening, 0)) / "
          "((morning IS NOT NULL)::INT + (noon IS NOT NULL)::INT + (evening IS NOT NULL)::INT) END)")
-_OBS = (Q.TEMPERATURE_CTES + ",\nobs AS (SELECT path, line_no, station_id, series, " + ", ".join(Q.T_COLUMNS)
+DAILY_TEMPERATURE_CTES = (Q.TEMPERATURE_CTES + ",\nobs AS (SELECT path, line_no, station_id, series, " + ", ".join(Q.T_COLUMNS)
         + f", {_MEAN} AS row_mean, {_SIXTHS} AS sixths FROM tload WHERE station_id IS NOT NULL),\n"
         + f"dobs AS (SELECT *, make_date(year, month, day) AS date FROM obs WHERE {Q.VALID_DATE}),\n"
         + "daily AS (SELECT station_id, date, CAST(sum(sixths) AS DOUBLE) / (6 * count(sixths)) AS daily_mean, max(tmax) AS daily_max FROM dobs GROUP BY station_id, date)")
 
+_OBS = DAILY_TEMPERATURE_CTES
 ANNUAL_TEMPERATURE_SUMMARY_SQL = Q.with_ctes(_OBS, """SELECT station_id, year, CAST(count(*) AS BIGINT) AS rows,
   avg(row_mean) AS mean_temp, min(tmin) AS min_tmin, max(tmax) AS max_tmax FROM obs GROUP BY station_id, year""")
 MONTHLY_CLIMATOLOGY_SQL = Q.with_ctes(_OBS, """SELECT station_id, month, CAST(count(DISTINCT year) AS BIGINT) AS years,

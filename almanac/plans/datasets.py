@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from almanac.operators.ingest import Ingest
 from almanac.operators.layouts import T1, T3, TEMPERATURE_COLUMNS
 from almanac.plans.decoders import era_rows
+from almanac.plans.observations import materialized
 from almanac.plans.temperature import (
     PublishStopped,
     TemperatureOutputs,
@@ -41,8 +42,11 @@ def avro_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coalesced_write(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    """Write the T3 rows as Avro in at most ``n`` files without a shuffle, and read them back."""
-    rows = era_rows(open_archive(spark, tables_dir), T3)
+    """Write the T3 rows as Avro in at most ``n`` files without a shuffle, and read them back.
+
+    They are decoded by as many tasks as read them and written once; only merging these files is left to ``n`` tasks.
+    """
+    rows = materialized(era_rows(open_archive(spark, tables_dir), T3))
     target = fresh_dir(spark, "coalesced_write")
     write_dataset(rows, target, AVRO, files=n, shuffle=False)
     return read_dataset(spark, target, AVRO)

@@ -28,16 +28,13 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "quarantine_bad_rows")
     for kind in KINDS:
         ingest = Ingest(archive, kind, listings_df=listings)
-        decoded = ingest.decoded.persist()
+        decoded = materialized(ingest.decoded)
         gated = ingest.report_of(decoded).where(F.col("status").isin("malformed", "loaded")).select("path")
         lines = decoded.join(gated, "path", "left_semi")
-        try:
-            write_dataset(lines.where(~F.col("malformed")).drop("value", "malformed", "problem"),
-                          f"{target}/valid/{kind}", "parquet", partition_by=["layout"])
-            write_dataset(lines.where(F.col("malformed")).select("path", "line_no", "layout", "value", "problem"),
-                          f"{target}/quarantine", "parquet", mode="append")
-        finally:
-            decoded.unpersist()
+        write_dataset(lines.where(~F.col("malformed")).drop("value", "width", "malformed", "problem"),
+                      f"{target}/valid/{kind}", "parquet", partition_by=["layout"])
+        write_dataset(lines.where(F.col("malformed")).select("path", "line_no", "layout", "value", "problem"),
+                      f"{target}/quarantine", "parquet", mode="append")
     return read_dataset(spark, f"{target}/quarantine", "parquet").select("path", "line_no", "layout", "value")
 
 
@@ -122,14 +119,14 @@ def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
         per_path.append(ingest.report.select("path", "status").join(years, "path", "left")
                         .withColumn("kind", F.lit(kind)))
-    files = per_path[0].unionByName(per_path[1]).join(listings.select("path", "station_id"), "path")
+    # Every listing counts, also one whose layout is of neither kind.
+    files = listings.select("path", "station_id").join(per_path[0].unionByName(per_path[1]), "path", "left")
     per_station = files.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("files_n"),
         F.count_if(F.col("status") == "loaded").alias("loaded_n"),
         F.sum(F.when(F.col("kind") == "temperature", F.col("rows"))).alias("t_rows"),
         F.sum(F.when(F.col("kind") == "pressure", F.col("rows"))).alias("p_rows"),
         F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
-    # Paths listed with a layout of neither kind still count as delivered files of the station.
     stations = archive.stations.select("station_id", "station_code")
     out = stations.join(per_station, "station_id", "left")
     return out.select(
@@ -173,7 +170,7 @@ STATION_INVENTORY_SQL = Q.with_ctes(Q.ALL_CTES, """, files AS (
     UNION ALL SELECT r.path, r.status, m.station_id, 'P' FROM preport r JOIN listing m USING (path)),
   yrs AS (SELECT path, 'T' AS k, year FROM tload UNION ALL SELECT path, 'P', year FROM pload)
   SELECT s.station_id, s.station_code,
-    CAST((SELECT count(*) FROM files f WHERE f.station_id = s.station_id) AS BIGINT) AS files,
+    CAST((SELECT count(*) FROM listing f WHERE f.station_id = s.station_id) AS BIGINT) AS files,
     CAST((SELECT count(*) FROM files f WHERE f.station_id = s.station_id AND f.status = 'loaded') AS BIGINT) AS loaded_files,
     CAST((SELECT count(*) FROM yrs y JOIN listing m USING (path) WHERE m.station_id = s.station_id AND y.k = 'T') AS BIGINT) AS temperature_rows,
     CAST((SELECT count(*) FROM yrs y JOIN listing m USING (path) WHERE m.station_id = s.station_id AND y.k = 'P') AS BIGINT) AS pressure_rows,

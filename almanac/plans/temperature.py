@@ -46,23 +46,21 @@ class TemperatureOutputs:
 
     @property
     def unified(self) -> str:
-        return f"{self.root}/ConsolidatedDataInUnifiedForm"
+        return f"{self.root}/unified"
 
 
 def publish_temperature(archive: Archive, outputs: TemperatureOutputs, files: int | None = None,
                         stop_after: int | None = None) -> None:
     """Validate all listed temperature files and write the report and the three era datasets.
 
-    Each dataset is overwritten as a whole.  ``files`` caps the data files per era (coalesce, no
+    The lines are decoded once for all of them.  Each dataset is overwritten as a whole.  ``files`` caps the data files per era (coalesce, no
     shuffle).  ``stop_after`` raises ``PublishStopped`` after that many era datasets are written.
     """
-    ingest = Ingest(archive, "temperature")
-    write_dataset(ingest.report, outputs.report, "parquet")
-    loaded = ingest.reported_as_loaded(outputs.report)
+    loaded = Ingest(archive, "temperature").settled(outputs.report)
     for written, (era, lay) in enumerate(ERAS.items()):
         if stop_after is not None and written >= stop_after:
             raise PublishStopped(f"stopped after {written} era datasets")
-        rows = Ingest(archive, "temperature", listings_df=loaded.filter(F.col("layout") == lay.name)).decoded
+        rows = loaded.filter(F.col("layout") == lay.name)
         write_dataset(rows.select(*lay.columns), outputs.era(era), AVRO, files=files)
 
 

@@ -18,6 +18,12 @@ def test_decode_is_narrow_and_jvm_only(spark):
     assert "Python" not in text and "ArrowEval" not in text
 
 
+def test_scanning_lines_moves_nothing(spark):
+    from almanac.plans.files import text_scan
+
+    assert "Exchange" not in plan(text_scan(spark, data_dir("sf0.001")))
+
+
 def test_ingest_has_no_python(spark):
     text = plan(Ingest(open_archive(spark, data_dir("sf0.001")), "pressure").loaded)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
