@@ -33,6 +33,11 @@ from almanac.operators.listings import latest_listings, layout_kind
 from almanac.sources.archive import Archive
 from almanac.sources.storage import fresh_dir
 
+# Session setting: "true" deals lines out to all tasks before they are decoded, in blocks, so that a huge file is shared
+# too.  It helps where the line tables are stored as a few large row groups, each of which only one task can read.
+SPREAD_LINES = "spark.almanac.spreadLines"
+LINE_BLOCK = 65_536
+
 STATUSES = ("empty_or_missing", "wrong_width", "malformed", "loaded")
 KINDS = ("temperature", "pressure")
 _LAYOUTS = {"temperature": TEMPERATURE_LAYOUTS, "pressure": PRESSURE_LAYOUTS}
@@ -103,6 +108,8 @@ class Ingest:
         lines = self.archive.lines(self.kind)
         if self.path_range is not None:
             lines = lines.filter(F.col("path").between(*map(F.lit, self.path_range)))
+        if self.archive.spark.conf.get(SPREAD_LINES, "false") == "true":
+            lines = lines.repartition("path", F.floor(F.col("line_no") / LINE_BLOCK))
         return listed_lines(self.listings, lines.withColumn("width", F.length("value")), self.kind)
 
     @cached_property

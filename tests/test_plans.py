@@ -24,6 +24,19 @@ def test_scanning_lines_moves_nothing(spark):
     assert "Exchange" not in plan(text_scan(spark, data_dir("sf0.001")))
 
 
+def test_lines_can_be_spread_before_decoding(spark):
+    from almanac.operators.ingest import SPREAD_LINES
+
+    archive = open_archive(spark, data_dir("sf0.001"))
+    rows = Ingest(archive, "temperature").loaded.count()
+    spark.conf.set(SPREAD_LINES, "true")
+    try:
+        spread = Ingest(archive, "temperature").loaded
+        assert "REPARTITION_BY_COL" in plan(spread) and spread.count() == rows
+    finally:
+        spark.conf.unset(SPREAD_LINES)
+
+
 def test_ingest_has_no_python(spark):
     text = plan(Ingest(open_archive(spark, data_dir("sf0.001")), "pressure").loaded)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
