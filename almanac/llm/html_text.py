@@ -5,7 +5,8 @@ can by itself: markup that names its purpose (navigation, footers, forms, advert
 and blocks that are mostly links are boilerplate; long blocks with the stop words of running text are
 content.  Short blocks and long ones without stop words stay open.  The second pass lets an open block
 inherit the label of its nearest decided neighbours.  Inside the markup of an article, where all that is
-left belongs to the text, only those rules and not the open blocks' neighbours can take a block out.
+left belongs to the text, only markup that names its purpose can take a block out: titles may be links, and lists of
+references are nothing else.
 """
 
 from __future__ import annotations
@@ -74,6 +75,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:[\"'][^>]*)?)(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HREF = re.compile(r"(?<![\w-])href\s*=", re.I)
 # A side name may say where on the page it stands and what shape it has; any other word changes its meaning.
 _SIDE_NAME = re.compile(
     r"(?:(?:bottom|global|main|site|top)-)?((?:{0})(?:-(?:{0}))*)"
@@ -128,37 +130,44 @@ def page_blocks(html: str) -> Iterator[Block]:
     """The blocks of a page in order, white space made even, without empty ones."""
     open_tags: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    linked, at, in_link = 0, 0, False
+    # ``link`` is the number of elements around an open link, which ends with the innermost of them at the latest.
+    linked, at, link = 0, 0, None
     side, article, after_article = _NONE, False, False
+    # The text before an advert or the like in the middle of a block, which goes on after it.
+    before: tuple[int, list[str], int] | None = None
 
     def block() -> Iterator[Block]:
-        text = " ".join(unescape("".join(parts)).split())
-        if text:
-            yield Block(text, linked, side > _NONE, article)
+        runs = [(parts, linked, side > _NONE)]
+        if before is not None:
+            runs.insert(0, (before[1], before[2], False))
+        for run, links, aside in runs:
+            text = " ".join(unescape("".join(run)).split())
+            if text:
+                yield Block(text, links, aside, article)
 
     for tag in _MARKUP.finditer(html):
         text = html[at:tag.start()]
         parts.append(text)
-        linked += len(text.strip()) if in_link else 0
+        linked += len(text.strip()) if link is not None else 0
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         if name in BLOCK_TAGS:
             yield from block()
-            parts, linked = [], 0
+            parts, linked, before = [], 0, None
         if not tag[2] and name in BLOCK_TAGS:
             del open_tags[_still_open(name, open_tags):]
             _, side, article = open_tags[-1] if open_tags else ("", _NONE, False)
         if name == "a":
-            in_link = not tag[2]
+            link = len(open_tags) if not tag[2] and _HREF.search(tag[4]) else None
         elif tag[2]:
             places = [n for n, (held, _, _) in enumerate(open_tags) if held == name]
             if places:
-                if name not in BLOCK_TAGS and open_tags[places[-1]][1] != side:
-                    yield from block()
-                    parts, linked = [], 0
                 del open_tags[places[-1]:]
+                if before is not None and len(open_tags) <= before[0]:
+                    _, parts, linked = before
+                    before = None
         elif name not in VOID_TAGS and not tag[4].endswith("/"):
             # An element keeps what holds around it, but names around an article tell nothing of its text.
             if name in SIDE_TAGS and not (name == "header" and article):
@@ -168,10 +177,11 @@ def page_blocks(html: str) -> Iterator[Block]:
             else:
                 aside = max(side, _NONE if name in WHOLE_TAGS else _named_side(name, tag[4], article, after_article))
             after_article = after_article or name == "article"
-            if name not in BLOCK_TAGS and aside != side:
-                yield from block()
-                parts, linked = [], 0
+            if name not in BLOCK_TAGS and aside > side == _NONE:
+                before, parts, linked = (len(open_tags), parts, linked), [], 0
             open_tags.append((name, aside, article or name in ARTICLE_TAGS))
+        if link is not None and len(open_tags) < link:
+            link = None
         _, side, article = open_tags[-1] if open_tags else ("", _NONE, False)
     parts.append(html[at:])
     yield from block()
@@ -179,10 +189,12 @@ def page_blocks(html: str) -> Iterator[Block]:
 
 def first_label(block: Block) -> bool | None:
     """True for content, False for boilerplate, None where the block alone can't tell."""
-    if block.side or block.linked > LINK_DENSITY * len(block.text):
+    if block.side:
         return False
     if block.article:
         return True
+    if block.linked > LINK_DENSITY * len(block.text):
+        return False
     if len(block.text) < LONG:
         return None
     words = _WORD.findall(block.text.lower())

@@ -113,10 +113,21 @@ def _windows(shingles: str, width: int, step: int) -> str:
             "ELSE CAST(array() AS array<bigint>) END")
 
 
+def _rivals(templates: DataFrame, min_containment: float) -> DataFrame:
+    """``notice_id``, ``rival``: notices of other licenses so alike that a text with one seems to hold the other."""
+    shingles = templates.select("notice_id", "license", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    others = shingles.select(F.col("notice_id").alias("rival"), F.col("license").alias("other"), "shingle")
+    shared = shingles.join(others, "shingle").filter("license <> other").groupBy("notice_id", "rival", "size").count()
+    return shared.filter(F.col("count") >= F.col("size") * min_containment).select("notice_id", "rival")
+
+
 def license_notices(docs: DataFrame, notices: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """doc_id, license, notice_id, containment for every notice that a document contains.
 
+    Of notices that differ in a word or two, such as those of two versions of a license, only the one that the
+    document holds more of is listed; both are if it holds as much of each.
+
     ``notices`` has notice_id, license and text, and is small: it is sent to every task.  Case and
     punctuation don't matter.  Notices of fewer than five words match nothing; null and empty documents
     contain nothing.  Rows of ``docs`` with equal ids count as one document.
@@ -144,5 +155,12 @@ def license_notices(docs: DataFrame, notices: DataFrame, doc_id: str = "doc_id",
     )
     found = verified(docs, written(candidates, "candidates"), templates.select("notice_id", "shingles"), "notice_id",
                      doc_id, text, min_containment)
+    found = written(found, "notices-found")
+    better = found.select("doc_id", F.col("notice_id").alias("rival"), F.col("containment").alias("rival_containment"))
+    beaten = (found.join(_rivals(templates, min_containment), "notice_id")
+              .join(better.withColumnRenamed("doc_id", "other_doc"), "rival")
+              .filter(F.col("doc_id").eqNullSafe(F.col("other_doc")) & (F.col("rival_containment") > F.col("containment")))
+              .select(F.col("doc_id").alias("beaten_doc"), F.col("notice_id").alias("beaten_notice")))
+    found = found.join(beaten, F.col("doc_id").eqNullSafe(F.col("beaten_doc")) & (F.col("notice_id") == F.col("beaten_notice")), "left_anti")
     return found.join(templates.select("notice_id", "license"), "notice_id").select(
         "doc_id", "license", "notice_id", "containment")

@@ -86,21 +86,22 @@ def chance_if_random(strings: str) -> Column:
     ``strings`` names the column.  Every step below turns one array into the next.
     """
     alphabet = "CASE " + " ".join(f"WHEN t.value RLIKE '{p}' THEN '{a}'" for p, a in _ALPHABETS[:-1]) + f" ELSE '{_ALPHABETS[-1][1]}' END"
-    coded = f"transform({strings}, t -> named_struct('t', t, 'n', length(t.value), 'letters', {alphabet}))"
+    # Numbers are doubles: the squares of what a long string adds up to are beyond integers.
+    coded = f"transform({strings}, t -> named_struct('t', t, 'n', CAST(length(t.value) AS double), 'letters', {alphabet}))"
     coded = (f"transform({coded}, s -> named_struct('t', s.t, 'n', s.n, 'k', length(s.letters), "
              f"'few', least({', '.join(map(_too_few, ('0-9', 'A-Z', 'a-z')))}), "
-             "'v', transform(sequence(1, s.n), i -> instr(s.letters, substr(s.t.value, i, 1)) - 1)))")
+             "'v', transform(filter(split(s.t.value, ''), c -> c <> ''), c -> instr(s.letters, c) - 1)))")
     total = "aggregate({0}, CAST(0 AS double), (a, x) -> a + x)"
-    pairs = "zip_with(slice(s.v, 1, s.n - 1), slice(s.v, 2, s.n - 1), (x, y) -> CAST({0} AS double))"
+    pairs = "zip_with(slice(s.v, 1, size(s.v) - 1), slice(s.v, 2, size(s.v) - 1), (x, y) -> CAST({0} AS double))"
     high = "2 * {0} >= s.k"
     sums = (
         f"transform({coded}, s -> named_struct('t', s.t, 'n', s.n, 'k', s.k, 'few', s.few, "
         f"'same', {total.format('transform(sequence(0, s.k - 1), c -> CAST(pow(size(filter(s.v, x -> x = c)), 2) AS double))')}, "
-        f"'high', size(filter(s.v, x -> {high.format('x')})), "
+        f"'high', CAST(size(filter(s.v, x -> {high.format('x')})) AS double), "
         f"'turns', {total.format(pairs.format('IF((' + high.format('x') + ') <> (' + high.format('y') + '), 1, 0)'))}, "
         f"'sum', {total.format('transform(s.v, x -> CAST(x AS double))')}, "
         f"'squares', {total.format('transform(s.v, x -> CAST(x * x AS double))')}, "
-        f"'products', {total.format(pairs.format('x * y'))}, 'first', s.v[0], 'last', s.v[s.n - 1]))")
+        f"'products', {total.format(pairs.format('x * y'))}, 'first', s.v[0], 'last', s.v[size(s.v) - 1]))")
     uniform = "(s.k * s.same / s.n - s.n - (s.k - 1)) / sqrt(2 * (s.k - 1) * (s.n - 1) / s.n)"
     mean = "(2 * s.high * (s.n - s.high) / s.n)"
     runs = f"coalesce((s.turns - {mean}) / nullif(sqrt({mean} * ({mean} - 1) / (s.n - 1)), 0), 9)"

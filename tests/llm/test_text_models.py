@@ -80,3 +80,21 @@ def test_odd_pages(spark):
                                   "page_id bigint, url string, html string")
     rows = {r.page_id: (r.text, r.n_chars) for r in extracted_pages(pages).collect()}
     assert rows == {1: ("", 0), 2: ("", 0), 3: ("cut &am", 7), 4: ("open", 4), None: ("", 0)}
+
+
+def test_links_inside_articles_stay():
+    linked = '<article><h1><a href="/post">Title</a></h1><p>Text.</p><ul><li><a href="/a">First source</a></li><li><a href="/b">Second</a></li></ul></article>'
+    assert main_text(linked) == "Title\nText.\nFirst source\nSecond"
+    unclosed = '<article><p>One <a href="/x">two</p><p>Three.</p></article>'
+    assert main_text(unclosed) == "One two\nThree."
+    # Outside of articles an unclosed link ends with its block, and one without a target is none.
+    outside = "<div><p><a href='/x'>Menu</p></div><p><a name='top'>{0}</a></p><nav>More</nav>".format("This is the text that was to be read by all of them, and it is long enough.")
+    assert main_text(outside).startswith("This is the text")
+
+
+def test_inline_side_elements_go():
+    for element in ("<button>Buy</button>", "<noscript>Buy</noscript>", "<textarea>Buy</textarea>", "<svg><text>Buy</text></svg>",
+                    "<iframe>Buy</iframe>", '<span class="ad">Buy</span>'):
+        assert main_text(f"<article><p>Before {element} after.</p></article>") == "Before after."
+        assert main_text(f"<article><p>Before {element[:element.rindex('<')]}</p><p>after.</p></article>") == "Before\nafter."
+    assert main_text('<article><div>One<span class="ad">Buy<div>now</div></span></div><p>Two</p></article>') == "One\nTwo"
