@@ -144,6 +144,19 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(batches, "node bigint, shingles array<bigint>")
 
 
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the ``keys``, a column of the same name.
+
+    The keys are written first.  Spark then knows how many there are, and moves the wide rows only if the keys are too
+    many to be sent to every task.
+    """
+    return rows.join(written(keys.distinct(), "keys"), keys.columns[0], "left_semi")
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
 def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of each set and the first one of its bucket that may be similar enough."""
 
@@ -154,9 +167,10 @@ def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near))
 
     first = buckets.groupBy("bucket").agg(F.min("node").alias("b"))
-    pairs = buckets.join(first, "bucket").filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    pairs = written(buckets.join(first, "bucket").filter("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    known = written(_only(sets.select("node", "n_shingles", "registers"), _members(pairs)), "registers")
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("registers").alias(f"registers_{side}"),
+        pairs = pairs.join(known.select(F.col("node").alias(side), F.col("registers").alias(f"registers_{side}"),
                                        F.col("n_shingles").alias(f"size_{side}")), side)
     return pairs.select("a", "b", "registers_a", "size_a", "registers_b", "size_b").mapInArrow(batches, "a bigint, b bigint")
 
@@ -238,7 +252,9 @@ def _other_links(placed: DataFrame, sets: DataFrame, texts: DataFrame, shingle_w
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["a", "b"])
 
     columns = ["bucket", "node", "root", "n_shingles", "registers"]
-    known = placed.join(sets.select("node", "n_shingles", "registers"), "node").select(columns)
+    placed = written(placed, "placed")
+    registers = _only(sets.select("node", "n_shingles", "registers"), placed.select("node"))
+    known = placed.join(written(registers, "registers"), "node").select(columns)
     suspected = written(_by_bucket(known, suspects, "bucket bigint, node bigint, root bigint, n_shingles bigint, registers binary"), "suspects")
     with_texts = suspected.join(_texts_of(texts, suspected.select("node")), "node").select(*columns, "text")
     return _by_bucket(with_texts, links, "a bigint, b bigint")
@@ -246,13 +262,13 @@ def _other_links(placed: DataFrame, sets: DataFrame, texts: DataFrame, shingle_w
 
 def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and ``text`` for the ``nodes`` given, each once."""
-    return texts.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return _only(texts, nodes).dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough.  Only the texts of these pairs are cut up again."""
     pairs = written(pairs, "pairs")
-    full = written(_full_sets(_texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node"))), shingle_words), "full-sets")
+    full = written(_full_sets(_texts_of(texts, _members(pairs)), shingle_words), "full-sets")
     for side in "ab":
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = pairs.select("a", "b", (F.size("set_a") + F.size("set_b")).cast("bigint").alias("both"),
@@ -269,7 +285,7 @@ def similar_sets(sets: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE
 
     def shared(spread: DataFrame) -> DataFrame:
         several = spread.groupBy("bucket").count().filter("count > 1").select("bucket")
-        return written(spread.join(several, "bucket", "left_semi"), "buckets")
+        return written(_only(spread, several), "buckets")
 
     def first_links() -> DataFrame:
         return written(_confirmed(_first_pairs(buckets, sets, percent), texts, shingle_words, percent), "similar")
