@@ -172,13 +172,10 @@ def station_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("station_id", *date_parts(), F.col("daily_mean").alias("temp_mean"), "pressure_hpa")
 
 
-def regional_anomalies(daily: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per year and month, the temperature anomaly of the region: stations, cells, anomaly.
+def station_anomalies(daily: DataFrame) -> DataFrame:
+    """Per station, year and month, the mean temperature less the station's mean for that calendar month in 1961-1990.
 
-    ``daily`` has station_id, date and daily_mean.  A station's months are compared with its own mean for
-    that calendar month in 1961-1990, averaged over cells of five by five degrees, so that dense networks
-    don't outweigh sparse ones, and cells are weighted by their area.  A station on an edge belongs to the
-    cell north or east of it.
+    ``daily`` has station_id, date and daily_mean.  Stations without that month in these years give no row.
     """
     monthly = (daily.where(F.col("daily_mean").isNotNull())
                .groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month"))
@@ -186,9 +183,20 @@ def regional_anomalies(daily: DataFrame, stations: DataFrame) -> DataFrame:
     in_normal = F.col("year").between(NORMAL_FIRST_YEAR, NORMAL_LAST_YEAR)
     # One row per station and year: the window holds as many rows as the archive has years.
     normal = F.avg(F.when(in_normal, F.col("monthly_mean"))).over(Window.partitionBy("station_id", "month"))
+    return (monthly.withColumn("anomaly", F.col("monthly_mean") - normal).where(F.col("anomaly").isNotNull())
+            .drop("monthly_mean"))
+
+
+def regional_anomalies(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per year and month, the temperature anomaly of the region: stations, cells, anomaly.
+
+    The anomalies of stations are averaged over cells of five by five degrees, so that dense networks don't
+    outweigh sparse ones, and cells are weighted by their area.  A station on an edge belongs to the
+    cell north or east of it.
+    """
     row = F.least(F.floor(F.col("latitude") / CELL_DEGREES), F.lit(90 // CELL_DEGREES - 1))
     column = F.pmod(F.floor(F.col("longitude") / CELL_DEGREES), F.lit(360 // CELL_DEGREES))
-    cells = (monthly.withColumn("anomaly", F.col("monthly_mean") - normal).where(F.col("anomaly").isNotNull())
+    cells = (station_anomalies(daily)
              .join(stations.select("station_id", row.alias("row"), column.alias("column")), "station_id")
              .groupBy("year", "month", "row", "column").agg(F.count("*").alias("stations"), F.avg("anomaly").alias("anomaly")))
     weight = F.cos(F.radians((F.col("row") + 0.5) * CELL_DEGREES))

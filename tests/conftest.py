@@ -11,6 +11,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark's Python workers import the library too; they may start in another folder.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (ROOT, os.environ.get("PYTHONPATH"))))
+
 
 def data_dir(scale: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
