@@ -16,19 +16,19 @@ MIN_CONTAINMENT = 0.8
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
-def with_shingles(df: DataFrame, text: str, into: str) -> DataFrame:
+def with_shingles(df: DataFrame, text: str, into: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``df`` with ``into``: the hashes of every shingle of ``text``, in order, repeats included.
 
-    A text of fewer than five words has no shingle; null counts as an empty text.
+    A text of fewer words than a shingle has none; null counts as an empty text.
     """
     words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), _BETWEEN_WORDS, " ")), " ")
     # The words stay a column of their own: the lambda below reads them many times.  Neither a filter on
     # ``into`` nor explode(), which implies one, may follow in the same stage: Spark would move it below
     # this column and split the text again for every shingle.  explode_outer() implies none.
-    at = [f"__words[i + {k}]" for k in range(SHINGLE_WORDS)]
+    at = [f"__words[i + {k}]" for k in range(shingle_words)]
     hashes = F.expr(
-        f"CASE WHEN size(__words) >= {SHINGLE_WORDS} "
-        f"THEN transform(sequence(0, size(__words) - {SHINGLE_WORDS}), i -> xxhash64({', '.join(at)})) "
+        f"CASE WHEN size(__words) >= {shingle_words} AND __words[0] <> '' "
+        f"THEN transform(sequence(0, size(__words) - {shingle_words}), i -> xxhash64({', '.join(at)})) "
         "ELSE CAST(array() AS array<bigint>) END")
     return df.withColumn("__words", words).withColumn(into, hashes).drop("__words")
 
