@@ -1,7 +1,7 @@
 """Layout-driven decoding of fixed-width lines into typed columns.
 
 Decoding is a few narrow projections of built-in expressions (slice, trim, regex check, exact
-decimal cast, rounding), so it stays inside whole-stage code generation and needs no shuffle.  Every decoded frame carries a ``malformed`` flag and the
+decimal cast, rounding) and needs no shuffle.  Every decoded frame carries a ``malformed`` flag and the
 name of the first offending field in ``problem``; callers decide whether a malformed line loses its
 file, is quarantined, or stops the job.
 """
