@@ -110,9 +110,12 @@ def decode_block(count: int, state: np.ndarray, words: np.ndarray, share: np.nda
 
 def encode_segment(ids: np.ndarray) -> dict:
     """The symbols, counts, words and blocks of a segment's ids."""
-    symbols, slots, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    # Ids are small numbers, so counting them takes no sort.
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    slots = (np.cumsum(counts > 0) - 1)[ids]
     bits = scale_for(len(symbols))
-    share = shares(counts, bits)
+    share = shares(counts[symbols], bits)
     start = np.cumsum(share) - share
     words, blocks, first = [], [], 0
     for at in range(0, len(ids), BLOCK_TOKENS):
