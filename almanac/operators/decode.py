@@ -108,20 +108,36 @@ _PLAIN_TEXTS = {INT: "[+-]?[0-9]{1,9}", TEXT: f"(?:NaN|{_PLAIN_READING})?",
 _NEVER = "(?!)"
 
 
+def _aligned(fld: Field) -> str:
+    """A pattern of fields whose number ends where they do; a reading's decimal point is found at its place."""
+    if fld.rule == INT:
+        if fld.end is None:
+            return _NEVER
+        width = fld.end - fld.start
+        return "(?:" + "|".join(f" {{{width - n}}}[0-9]{{{n}}}" for n in range(1, min(width, 9) + 1)) + ")"
+    number = r" *+[+-]?+[0-9]{0,12}+\."
+    if fld.end is None:
+        return number + r"[0-9]{1,2}\z"
+    places = [(fld.end - fld.start - n - 1, n) for n in (1, 2) if fld.end - fld.start > n]
+    return "(?:" + "|".join(rf"(?=[^.]{{{at}}}\.){number}[0-9]{{{n}}}" for at, n in places) + ")" if places else _NEVER
+
+
 def plain_line(lay: Layout) -> str:
     """A pattern of lines that hold, in every field, a short number padded with spaces, or what else its rule permits.
 
     Such lines are well formed, and a cast of each slice gives its value.  Layouts with notes or overlapping fields have
-    no plain lines.
+    no plain lines.  Most lines have all their numbers aligned to the right; these are tried first, as they are matched
+    without looking back from every field's end to the start of the line.
     """
-    pattern, at = f"(?s)^(?=.{{{lay.min_length}}})", 0
+    aligned, padded, at = "", "", 0
     for fld in sorted(lay.fields, key=lambda f: f.start):
         if fld.rule not in _PLAIN_TEXTS or at is None or fld.start < at:
             return _NEVER
         at, gap = fld.end, fld.start - at
         end = r"\z" if at is None else f"(?<=^.{{{at}}})"
-        pattern += f".{{{gap}}} *{_PLAIN_TEXTS[fld.rule]} *{end}"
-    return pattern
+        aligned += f".{{{gap}}}{_aligned(fld)}"
+        padded += f".{{{gap}}} *{_PLAIN_TEXTS[fld.rule]} *{end}"
+    return f"(?s)^(?=.{{{lay.min_length}}})(?:{aligned}|{padded})"
 
 
 def _sql_case(layout_col: str, layouts: list[Layout], pick, quote: bool = False) -> str | None:
@@ -157,10 +173,9 @@ def _plain_value(fld: Field) -> str:
     if fld.rule == INT:
         return f"try_cast({text} AS INT)"
     if fld.rule in (INCH, MMHG):
-        number = f"CASE WHEN NOT contains({text}, '{N.MISSING_TOKEN}') THEN try_cast({text} AS {N.READING_DECIMAL}) END"
-        return f"CAST({_converted(fld.rule, number)} AS DOUBLE)"
-    # Adding zero turns -0 into 0.
-    return f"CASE WHEN NOT contains({text}, '{N.MISSING_TOKEN}') THEN try_cast({text} AS DOUBLE) + 0D END"
+        return f"CAST({_converted(fld.rule, f'try_cast({text} AS {N.READING_DECIMAL})')} AS DOUBLE)"
+    # The missing token is cast to the number of that name.  Adding zero turns -0 into 0.
+    return f"nanvl(try_cast({text} AS DOUBLE), CAST(NULL AS DOUBLE)) + 0D"
 
 
 def decode_mixed(

@@ -8,16 +8,16 @@ import re
 import pytest
 
 from almanac.operators.decode import decode, decode_mixed
-from almanac.operators.layouts import PRESSURE_LAYOUTS, TEMPERATURE_LAYOUTS, merged_columns
+from almanac.operators.layouts import INT, PRESSURE_LAYOUTS, T1, TEMPERATURE_LAYOUTS, merged_columns
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED = 8000
 TEXTS = ["12", "-2.5", "-0.0", "+3", ".5", "NaN", "", "9.125", "7.", "1e2", "\t4.5", "-", "12 3", " 1", "1d", "99999", "2.675", "-.25"]
 
 
-def lines_of(lay):
+def lines_of(lay, reading="12"):
     """A line of numbers, and others that have each of the texts in each of the fields, at either end of it."""
-    plain = [f"{12:>{(f.end or f.start + 6) - f.start}}" for f in lay.fields]
+    plain = [f"{12 if f.rule == INT else reading:>{(f.end or f.start + 6) - f.start}}" for f in lay.fields]
     gaps = [f.start - (0 if n == 0 else lay.fields[n - 1].end) for n, f in enumerate(lay.fields)]
     for k, fld in enumerate(lay.fields):
         width = (fld.end or fld.start + 6) - fld.start
@@ -34,7 +34,8 @@ def test_mixed_layouts_decode_as_each_layout_alone(spark, layouts):
     for lay in layouts:
         if any(a.end is None or a.end > b.start for a, b in zip(lay.fields, lay.fields[1:])):
             continue
-        lines = spark.createDataFrame([(lay.name, n, v) for n, v in enumerate(lines_of(lay))], "layout string, n int, value string")
+        lines = spark.createDataFrame([(lay.name, n, v) for n, v in enumerate([*lines_of(lay), *lines_of(lay, "-1.5"), *lines_of(lay, "2.75")])],
+                                      "layout string, n int, value string")
         columns = ["n", *lay.columns, "malformed", "problem"]
         mixed = decode_mixed(lines, layouts, merged_columns(layouts), keep=["n"]).select(columns)
         alone = {r["n"]: r for r in decode(lines, lay, keep=["n"]).select(columns).collect()}
@@ -52,3 +53,10 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, layouts, capsys):
         decode_mixed(lines, layouts, columns, keep=["n"]).explain("codegen")
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) < LONGEST_COMPILED
+
+
+def test_each_field_of_a_plain_line_is_cut_out_once(spark):
+    lines = spark.createDataFrame([("T1", " 1846  3  21   -3.2  1.5   -0.4")], "layout string, value string")
+    plan = decode_mixed(lines, [T1], T1.columns)._jdf.queryExecution().analyzed().toString()
+    # Other lines have one expression for all their fields.
+    assert plan.count("substr(") == len(T1.fields) + 1
