@@ -9,8 +9,8 @@ Inside a bucket, every set is first compared with a single one, so a bucket brin
 similarity is estimated from its registers, corrected for those that agree by chance, and pairs that may be similar
 enough are confirmed on the full sets.  Most buckets then hold only sets that are already connected.  In the others,
 sets of different components are compared with each other, and only links that connect two of them leave the task.
-Crowded buckets are dealt out to finer ones first, where sets must agree in a further band, so that no task holds a
-large one.
+Crowded buckets are dealt out to cells first, in which every set still meets all those of other components, so that no
+task holds a large one.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almanac.llm.components import connected_components
 from almanac.llm.tables import written
@@ -33,7 +34,7 @@ BANDS = 48
 BAND_REGISTERS = 5
 MANTISSA_BITS = 10
 
-# Sets that a bucket may hold when its members are compared with each other.
+# Sets that a bucket may hold when its members are compared with each other in one task.
 CROWD = 1 << 12
 
 _REGISTERS = BANDS * BAND_REGISTERS
@@ -74,7 +75,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """The Jaccard similarity that registers (in rows) suggest for sets of these sizes."""
-    agree = (a == b).mean(axis=-1)
+    agree = np.count_nonzero(a == b, axis=-1) / _REGISTERS
     # Least values of unlike elements agree if they fall into one cell of the register's scale, whose cells
     # are on average 1 / (2 ln 2) of their value, divided by the number of mantissas.
     total = (size_a + size_b).astype(float)
@@ -175,25 +176,48 @@ def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.select("a", "b", "registers_a", "size_a", "registers_b", "size_b").mapInArrow(batches, "a bigint, b bigint")
 
 
-def _by_bucket(rows: DataFrame, work: Callable[[int, pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Applies ``work`` to all rows of each bucket, one bucket at a time; ``bucket`` is the first column."""
+def _by_cell(rows: DataFrame, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """Applies ``work`` to all rows of each cell, one cell at a time; ``cell`` is the first column."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         current = None
         for batch in batches:
-            bucket = batch.column(0).to_numpy()
-            cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
+            cell = batch.column(0).to_numpy()
+            cuts = np.r_[0, np.flatnonzero(np.diff(cell)) + 1, len(cell)]
             for start, end in zip(cuts[:-1], cuts[1:]):
-                if held and current != bucket[start]:
-                    yield from work(current, pa.Table.from_batches(held))
+                if held and current != cell[start]:
+                    yield from work(pa.Table.from_batches(held))
                     held = []
-                current = int(bucket[start])
+                current = cell[start]
                 held.append(batch.slice(start, end - start))
         if held:
-            yield from work(current, pa.Table.from_batches(held))
+            yield from work(pa.Table.from_batches(held))
 
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(walk, schema)
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(walk, schema)
+
+
+def _cells(placed: DataFrame, crowd: int) -> DataFrame:
+    """``placed`` (bucket, node, root) with a ``cell``: buckets of several components, none with many more rows than ``crowd``.
+
+    The largest component of a bucket is its bulk, whose members needn't meet each other.  In a crowded bucket, all sets
+    are dealt out to columns and those beside the bulk to rows as well.  A cell holds the sets of one row and one column.
+    """
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("members"))
+    mixed = parts.groupBy("bucket").agg(F.sum("members").alias("members"), F.max("members").alias("most"),
+                                        F.max_by("root", F.struct("members", "root")).alias("bulk")).filter("members > most")
+    side = max(1, crowd // 2)
+    many = F.col("members") > crowd
+    mixed = written(mixed.select("bucket", "bulk", F.when(many, F.ceil(F.col("members") / side)).otherwise(1).alias("columns"),
+                                 F.when(many, F.ceil((F.col("members") - F.col("most")) / side)).otherwise(1).alias("rows")),
+                    "mixed-buckets")
+    dealt = placed.join(mixed, "bucket").select("*", F.xxhash64("node").alias("lot"))
+    column = dealt.select("*", F.pmod("lot", "columns").alias("column"), F.explode(F.expr("sequence(0, rows - 1)")).alias("row"))
+    row = (dealt.filter("columns > 1 AND root <> bulk")
+           .select("*", F.explode(F.expr("sequence(0, columns - 1)")).alias("column"), F.pmod("lot", "rows").alias("row"))
+           .filter("column <> pmod(lot, columns)"))
+    cell = F.when(F.col("columns") > 1, F.xxhash64("bucket", "column", "row")).otherwise(F.col("bucket"))
+    return column.unionByName(row).select(cell.alias("cell"), "bucket", "node", "root")
 
 
 def _pairs_across(bucket: int, root: np.ndarray, size: np.ndarray, registers: np.ndarray,
@@ -203,61 +227,70 @@ def _pairs_across(bucket: int, root: np.ndarray, size: np.ndarray, registers: np
     A pair with several bands in common is left to the first of its buckets.
     """
     buckets = _buckets(registers)
-    dealt_again = not (buckets[0] == bucket).any()
     roots, members = np.unique(root, return_counts=True)
     # The members of the largest component needn't meet each other, so they come last.
     order = np.argsort(root == roots[members.argmax()], kind="stable")
+    root, size, registers, buckets = root[order], size[order], registers[order], buckets[order]
     for n in range(len(root) - members.max()):
-        rest = order[n + 1:]
-        one, rest = order[n], rest[root[rest] != root[order[n]]]
-        rest = rest[_may_link(registers[one], registers[rest], size[one], size[rest], percent)]
-        if len(rest) and not dealt_again:
-            rest = rest[buckets[one, (buckets[rest] == buckets[one]).argmax(axis=1)] == bucket]
+        near = _may_link(registers[n], registers[n + 1:], size[n], size[n + 1:], percent)
+        rest = n + 1 + np.flatnonzero(near & (root[n + 1:] != root[n]))
+        rest = rest[buckets[n, (buckets[rest] == buckets[n]).argmax(axis=1)] == bucket]
         if len(rest):
-            yield one, rest
+            yield order[n], order[rest]
 
 
 def _other_links(placed: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between different components, confirmed on full sets where the buckets are.
+    """Links ``a``, ``b`` between different components, confirmed on full sets where the cells are.
 
-    ``placed`` has bucket, node and root, its component.  A bucket brings fewer links than it has members, however many
-    pairs are compared.
+    ``placed`` has cell, bucket, node and root, its component.  A cell brings fewer links than it has members, however
+    many pairs are compared.
     """
 
-    def suspects(bucket: int, held: pa.Table) -> Iterator[pa.RecordBatch]:
-        root, size = (held.column(n).to_numpy() for n in (2, 3))
+    def suspects(held: pa.Table) -> Iterator[pa.RecordBatch]:
+        root, size = (held.column(n).to_numpy() for n in (3, 4))
         found = np.zeros(len(root), bool)
-        for one, rest in _pairs_across(bucket, root, size, _rows(held.column(4)), percent):
+        for one, rest in _pairs_across(held.column(1)[0].as_py(), root, size, _rows(held.column(5)), percent):
             found[one] = found[rest] = True
         yield from held.filter(pa.array(found)).to_batches()
 
-    def links(bucket: int, held: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, root, size = (held.column(n).to_numpy() for n in (1, 2, 3))
+    def links(held: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, root, size = (held.column(n).to_numpy() for n in (2, 3, 4))
         full: dict[int, np.ndarray] = {}
+        marks = np.zeros(1 << 20, bool)
         component, found = root.copy(), []
 
         def shingles(n: int) -> np.ndarray:
             if n not in full:
-                full[n] = shingle_set(held.column(5)[n].as_py(), shingle_words)
+                full[n] = shingle_set(held.column(6)[n].as_py(), shingle_words)
             return full[n]
 
-        for one, rest in _pairs_across(bucket, root, size, _rows(held.column(4)), percent):
-            for other in rest:
-                if component[one] != component[other]:
-                    shared = len(np.intersect1d(shingles(one), shingles(other), assume_unique=True))
-                    if 100 * shared >= percent * (size[one] + size[other] - shared):
-                        found.append((node[one], node[other]))
-                        component[component == component[other]] = component[one]
+        def places(n: int) -> np.ndarray:
+            return shingles(n) & np.uint64(len(marks) - 1)
+
+        def enough(shared: np.ndarray | int, one: int, other: np.ndarray | int) -> np.ndarray | bool:
+            return 100 * shared >= percent * (size[one] + size[other] - shared)
+
+        for one, rest in _pairs_across(held.column(1)[0].as_py(), root, size, _rows(held.column(5)), percent):
+            rest = rest[component[rest] != component[one]]
+            # Shingles may share a mark, so marks count too many at most; few pairs are left to be compared in full.
+            marks[places(one)] = True
+            most = np.array([np.count_nonzero(marks[places(n)]) for n in rest], np.int64)
+            marks[places(one)] = False
+            for other in rest[enough(most, one, rest)]:
+                if component[one] != component[other] and enough(
+                        len(np.intersect1d(shingles(one), shingles(other), assume_unique=True)), one, other):
+                    found.append((node[one], node[other]))
+                    component[component == component[other]] = component[one]
         if found:
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["a", "b"])
 
-    columns = ["bucket", "node", "root", "n_shingles", "registers"]
+    columns = ["cell", "bucket", "node", "root", "n_shingles", "registers"]
     placed = written(placed, "placed")
     registers = _only(sets.select("node", "n_shingles", "registers"), placed.select("node"))
     known = placed.join(written(registers, "registers"), "node").select(columns)
-    suspected = written(_by_bucket(known, suspects, "bucket bigint, node bigint, root bigint, n_shingles bigint, registers binary"), "suspects")
+    suspected = written(_by_cell(known, suspects, known.schema), "suspects")
     with_texts = suspected.join(_texts_of(texts, suspected.select("node")), "node").select(*columns, "text")
-    return _by_bucket(with_texts, links, "a bigint, b bigint")
+    return _by_cell(with_texts, links, "a bigint, b bigint")
 
 
 def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -283,30 +316,14 @@ def similar_sets(sets: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE
     ``sets`` has node, n_shingles and registers, and holds each set once; ``texts`` has node and text.
     """
 
-    def shared(spread: DataFrame) -> DataFrame:
-        several = spread.groupBy("bucket").count().filter("count > 1").select("bucket")
-        return written(_only(spread, several), "buckets")
-
-    def first_links() -> DataFrame:
-        return written(_confirmed(_first_pairs(buckets, sets, percent), texts, shingle_words, percent), "similar")
-
-    buckets = shared(_banded(sets))
-    links = first_links()
-    while True:
-        roots = connected_components(links)
-        placed = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"),
-                                             F.count("*").alias("members")).filter("least <> most")
-        mixed = written(mixed.select("bucket", (F.col("members") > crowd).alias("crowded")), "mixed-buckets")
-        calm, crowded = (mixed.filter(which).select("bucket") for which in ("NOT crowded", "crowded"))
-        others = _other_links(placed.join(calm, "bucket", "left_semi"), sets, texts, shingle_words, percent)
-        links = links.unionByName(written(others, "similar"))
-        if crowded.isEmpty():
-            return connected_components(links)
-        # Members of a crowded bucket that are similar enough share further bands as well.
-        finer = buckets.join(crowded, "bucket", "left_semi").join(_banded(sets).withColumnRenamed("bucket", "band"), "node")
-        buckets = shared(finer.filter("bucket <> band").select("node", F.xxhash64("bucket", "band").alias("bucket")))
-        links = links.unionByName(first_links())
+    spread = _banded(sets)
+    several = spread.groupBy("bucket").count().filter("count > 1").select("bucket")
+    buckets = written(_only(spread, several), "buckets")
+    links = written(_confirmed(_first_pairs(buckets, sets, percent), texts, shingle_words, percent), "similar")
+    placed = (buckets.join(connected_components(links), "node", "left")
+              .select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    others = written(_other_links(_cells(placed, crowd), sets, texts, shingle_words, percent), "similar")
+    return connected_components(links.unionByName(others))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,

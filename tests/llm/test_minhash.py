@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from almanac.llm.minhash import estimated_similarity, near_duplicates, shingle_set, sketch
+from almanac.llm.minhash import _cells, estimated_similarity, near_duplicates, shingle_set, sketch
 
 
 def _set(text):
@@ -40,7 +40,7 @@ def _made_up(rng, families, each):
     return dict(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("crowd", [1 << 12, 3])  # the second deals most buckets out again
+@pytest.mark.parametrize("crowd", [1 << 12, 3])  # the second deals most buckets out to cells
 def test_components_equal_all_pairs(documents, crowd):
     texts = _made_up(random.Random(7), 12, 14) | {1: None, 2: " \n", 3: "One", 4: "one", 5: "A b", 6: "a\tB", 7: "long " * 50_000}
     rows = near_duplicates(documents(texts), crowd=crowd).collect()
@@ -49,6 +49,20 @@ def test_components_equal_all_pairs(documents, crowd):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_crowded_buckets_are_dealt_out_without_growing(spark):
+    # A bulk of 900 sets and 100 of other components share one bucket.
+    rows = [(5, n, 0 if n < 900 else n) for n in range(1000)] + [(6, 1, 0), (6, 2, 0), (7, 1, 0), (7, 950, 950)]
+    cells = {}
+    for r in _cells(spark.createDataFrame(rows, "bucket bigint, node bigint, root bigint"), 400).collect():
+        cells.setdefault((r.bucket, r.cell), []).append(r.node)
+    assert sorted(cells.pop((7, 7))) == [1, 950]
+    assert {bucket for bucket, _ in cells} == {5}
+    assert max(map(len, cells.values())) <= 400
+    assert sum(map(len, cells.values())) == 900 + 100 * 5
+    met = {(a, b) for nodes in cells.values() for a in nodes if a >= 900 for b in nodes}
+    assert len(met) == 100 * 1000
+
+
 def test_rows_without_or_with_repeated_ids(documents):
     docs = documents([(None, "a b c"), (None, "alone here"), (8, "a b c"), (9, "a b c"), (9, "x y z"), (9, "x y z"), (None, None)])
     rows = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=repr)
