@@ -33,8 +33,11 @@ def avro_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avro_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the T1 rows to a new Avro dataset, append the same rows again, and read it back."""
-    rows = era_rows(open_archive(spark, tables_dir), T1)
+    """Write the T1 rows to a new Avro dataset, append the same rows again, and read it back.
+
+    They are validated and decoded once, for both writes.
+    """
+    rows = materialized(era_rows(open_archive(spark, tables_dir), T1))
     target = fresh_dir(spark, "avro_append")
     write_dataset(rows, target, AVRO, mode="overwrite")
     write_dataset(rows, target, AVRO, mode="append")

@@ -19,6 +19,18 @@ def test_append_and_overwrite(spark):
     assert read_dataset(spark, target, AVRO).count() == 10
 
 
+def test_append_does_not_read_the_lines_again(spark, monkeypatch):
+    read = []
+
+    def write(df, *args, **options):
+        read.extend(df.inputFiles())
+        write_dataset(df, *args, **options)
+
+    monkeypatch.setattr(datasets, "write_dataset", write)
+    datasets.avro_append(spark, data_dir("sf0.001"))
+    assert read and not [path for path in read if "temperature_lines" in path]
+
+
 def test_file_counts(spark):
     df = spark.range(1000).repartition(6)
     a, b = fresh_dir(spark, "coalesce"), fresh_dir(spark, "repartition")
