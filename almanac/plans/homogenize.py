@@ -107,8 +107,10 @@ def overlap_offsets(rows: DataFrame, readings: tuple[str, ...]) -> DataFrame:
     def mean_of(series: str, reading: str) -> F.Column:
         return F.avg(F.when(F.col("series") == series, F.col(reading).cast("double")))
 
+    # Counts instead of the least and greatest name: aggregates of strings would sort all rows.
+    manual, automated = (F.count_if(F.col("series") == series) for series in ("manual", "automated"))
     days = rows.where(F.col("series").isin("manual", "automated")).groupBy("station_id", "date").agg(
-        F.when(F.min("series") == F.max("series"), F.min("series")).otherwise("both").alias("present"),
+        F.when(automated == 0, "manual").when(manual == 0, "automated").otherwise("both").alias("present"),
         *[(mean_of("automated", r) - mean_of("manual", r)).alias(r) for r in readings])
     w = Window.partitionBy("station_id").orderBy("date")
     both, before, after = F.col("present") == "both", F.lag("present").over(w), F.lead("present").over(w)

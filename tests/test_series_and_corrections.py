@@ -27,6 +27,13 @@ def test_overlap_offsets(spark):
         (1, "noon", day(7), day(7), "automated", None, 1, 4.0)]
 
 
+def test_overlap_offsets_do_not_sort_rows_to_aggregate_days(spark):
+    rows = spark.createDataFrame([], "station_id bigint, date date, series string, noon double")
+    plan = overlap_offsets(rows, ("noon",))._jdf.queryExecution().sparkPlan().toString()
+    days = [line for line in plan.splitlines() if "Aggregate" in line and "avg(" in line and "automated" in line]
+    assert days and not [line for line in days if "SortAggregate" in line]
+
+
 def test_corrections_add_up_and_lose_no_row(spark):
     rows = spark.createDataFrame(
         [("a", 1, 7, 1996, 1, 1, 1000.1, None, 999.99), ("a", 1, 7, 1996, 1, 1, 1000.1, None, 999.99),  # a repeated line
