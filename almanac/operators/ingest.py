@@ -8,10 +8,9 @@ Every listed file is judged as a whole, the way the archive's producers deliver
 * ``malformed``        - at least one line breaks the layout's decoding rules;
 * ``loaded``           - everything else.  Loaded files contribute every line; others nothing.
 
-The plan is one pass over the lines: join them to their listing on ``path``, decode them with the
-layout-driven projection, aggregate per path (partial aggregation, so a huge file costs nothing
-extra), and keep the lines of loaded files with a semi join on ``path``.  Both the aggregate and the
-semi join are keyed on ``path`` like the first join, so Spark reuses that partitioning.
+The plan joins the lines to their listing on ``path``, judges them and aggregates per path (partial
+aggregation, so a huge file costs nothing extra).  A second pass reads the lines of loaded files only
+and casts their values, which are known to be well formed.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.decode import decode_mixed
+from almanac.operators.decode import decode_mixed, decode_sound
 from almanac.operators.layouts import (
     PRESSURE_LAYOUTS,
     TEMPERATURE_LAYOUTS,
@@ -38,6 +37,9 @@ from almanac.sources.storage import fresh_dir
 SPREAD_LINES = "spark.almanac.spreadLines"
 LINE_BLOCK = 65_536
 
+# What decoded lines have beside their layout's columns.
+KEPT = ("path", "line_no", "value", "width", "layout", "station_id", "series", "received_at", "first_received_at")
+
 STATUSES = ("empty_or_missing", "wrong_width", "malformed", "loaded")
 KINDS = ("temperature", "pressure")
 _LAYOUTS = {"temperature": TEMPERATURE_LAYOUTS, "pressure": PRESSURE_LAYOUTS}
@@ -105,19 +107,20 @@ class Ingest:
     @cached_property
     def lines(self) -> DataFrame:
         """path, line_no, value, its width, plus the listing's layout, station_id, series, received_at."""
+        return self._lines_of(self.listings)
+
+    def _lines_of(self, listings: DataFrame) -> DataFrame:
         lines = self.archive.lines(self.kind)
         if self.path_range is not None:
             lines = lines.filter(F.col("path").between(*map(F.lit, self.path_range)))
         if self.archive.spark.conf.get(SPREAD_LINES, "false") == "true":
             lines = lines.repartition("path", F.floor(F.col("line_no") / LINE_BLOCK))
-        return listed_lines(self.listings, lines.withColumn("width", F.length("value")), self.kind)
+        return listed_lines(listings, lines.withColumn("width", F.length("value")), self.kind)
 
     @cached_property
     def decoded(self) -> DataFrame:
         """Every listed line decoded under its file's layout, with ``malformed`` and ``problem``."""
-        keep = ["path", "line_no", "value", "width", "layout", "station_id", "series", "received_at",
-                "first_received_at"]
-        return decode_mixed(self.lines, self.layouts, merged_columns(self.layouts), keep=keep, as_text=self.as_text)
+        return decode_mixed(self.lines, self.layouts, merged_columns(self.layouts), keep=KEPT, as_text=self.as_text)
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -162,8 +165,14 @@ class Ingest:
 
     @cached_property
     def loaded(self) -> DataFrame:
-        """Decoded lines of loaded files (every line, repeats kept)."""
-        return self.decoded.join(self.paths_with_status("loaded"), "path", "left_semi")
+        """Decoded lines of loaded files (every line, repeats kept).
+
+        The report has found all these lines well formed, so they are decoded without being judged again.
+        """
+        lines = self._lines_of(self.listings.join(self.paths_with_status("loaded"), "path", "left_semi"))
+        if self.as_text:
+            return decode_mixed(lines, self.layouts, merged_columns(self.layouts), keep=KEPT, as_text=True)
+        return decode_sound(lines, self.layouts, merged_columns(self.layouts), keep=KEPT)
 
     def loaded_of(self, lay: Layout) -> DataFrame:
         """Decoded lines of loaded files of one layout, with that layout's columns."""

@@ -6,12 +6,15 @@ All lines here are made up for the tests.
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from almanac.operators.decode import decode, decode_mixed
+from almanac.operators.decode import decode, decode_mixed, decode_sound
 from almanac.operators.layouts import INT, PRESSURE_LAYOUTS, T1, TEMPERATURE_LAYOUTS, merged_columns
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED = 8000
+# Sound readings that can't be cast as they are: more than two decimals, or very large.
+EXACT = ["1.005", "-1.005", ".125", "2.675", "-2.995", "1.0049", "29.9999", "9999999", "0.0049", "-.005"]
 TEXTS = ["12", "-2.5", "-0.0", "+3", ".5", "NaN", "", "9.125", "7.", "1e2", "\t4.5", "-", "12 3", " 1", "1d", "99999", "2.675", "-.25"]
 
 
@@ -46,6 +49,18 @@ def test_mixed_layouts_decode_as_each_layout_alone(spark, layouts):
         assert {r["n"]: r["malformed"] for r in checked} == {n: r["malformed"] for n, r in alone.items()}
 
 
+@pytest.mark.parametrize("layouts", [TEMPERATURE_LAYOUTS, PRESSURE_LAYOUTS], ids=["temperature", "pressure"])
+def test_sound_lines_decode_as_if_they_were_judged(spark, layouts):
+    texts = [(lay.name, v) for lay in layouts for reading in ("12", "-1.5", "2.75", "-0.0", *EXACT) for v in lines_of(lay, reading)]
+    lines = spark.createDataFrame([(n, *t) for n, t in enumerate(texts)], "n int, layout string, value string")
+    columns = merged_columns(layouts)
+    judged = {r["n"]: r for r in decode_mixed(lines, layouts, columns, keep=["n"]).where("NOT malformed").collect()}
+    sound = decode_sound(lines.where(F.col("n").isin(list(judged))), layouts, columns, keep=["n"]).collect()
+    assert len(sound) == len(judged) > 1000
+    for row in sound:
+        assert repr(row) == repr(judged[row["n"]]), texts[row["n"]]
+
+
 @pytest.mark.parametrize("layouts", [TEMPERATURE_LAYOUTS, PRESSURE_LAYOUTS], ids=["temperature", "pressure"])
 def test_generated_code_is_short_enough_to_be_compiled(spark, layouts, capsys):
     lines = spark.range(3).selectExpr("id AS n", f"'{layouts[0].name}' || left('', id) AS layout", "CAST(id AS STRING) AS value")
@@ -53,6 +68,9 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, layouts, capsys):
         decode_mixed(lines, layouts, columns, keep=["n"]).explain("codegen")
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) < LONGEST_COMPILED
+    decode_sound(lines, layouts, columns, keep=["n"]).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < LONGEST_COMPILED
 
 
 def test_each_field_of_a_plain_line_is_cut_out_once(spark):

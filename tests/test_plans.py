@@ -57,9 +57,9 @@ def test_filters_on_decoded_columns_do_not_repeat_the_decode(spark):
 
     archive = open_archive(spark, data_dir("sf0.001"))
     df = station_observations(archive).where(F.col("row_mean").isNotNull() & (F.col("tmax") > 0))
-    # In each of the two passes (file report, loaded lines): one pattern of plain lines per layout, and for the fields of
-    # other lines one check for integers and one for decimals.
-    assert plan(df).count("RLIKE") == 2 * (len(TEMPERATURE_LAYOUTS) + 2)
+    # The file report has one pattern of plain lines per layout.  It and the decode of loaded lines have one check for
+    # integers and one for decimals, for the fields of lines that can't be cast as they are.
+    assert plan(df).count("RLIKE") == len(TEMPERATURE_LAYOUTS) + 2 * 2
 
 
 def test_session_helper_keeps_existing_settings(spark):
